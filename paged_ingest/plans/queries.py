@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paged_ingest.operators import (attempts, audit, chunks, encode, frames, limits, metrics,
                                     pages, quota, requests)
+from paged_ingest.plans import decode_all, export
 from paged_ingest.plans.io import write_table
 from paged_ingest.session import apply_job_conf, scratch_path
 from paged_ingest.sources.tables import read_table
@@ -305,3 +306,17 @@ def listed_daily_in_batches(spark, folder):
 def encode_pages(spark, folder):
     bars = _t(spark, folder, "daily_bars")
     return encode.encode_pages(bars, frames.DAILY_FIELDS, frames.DAILY_SERVICE_ORDER, 1000)
+
+
+def export_csv_bom(spark, folder):
+    """Securities as one CSV file with a byte-order mark, read back as strings."""
+    securities = _t(spark, folder, "securities")
+    out = scratch_path(spark, "securities_csv")
+    export.export_csv_bom(securities, out)
+    return export.read_csv_export(spark, out, securities.columns)
+
+
+def decode_all_endpoints(spark, folder):
+    return decode_all.decode_all_endpoints(spark, _t(spark, folder, "responses"),
+                                           _t(spark, folder, "runs"),
+                                           scratch_path(spark, "decoded_endpoints"))
