@@ -124,10 +124,14 @@ def quote_numbers(body: Column) -> Column:
         "")
 
 
-def page_text(body: Column) -> Column:
+def page_text(body: Column, in_envelope: bool = True) -> Column:
     """Struct ``data{fields, items}`` with every cell as its exact JSON text
-    (strings unescaped, numbers as written, true/false as words, null as null)."""
-    return F.from_json(quote_numbers(body), PAGE_TEXT_SCHEMA)
+    (strings unescaped, numbers as written, true/false as words, null as null).
+    With ``in_envelope=False`` the body is a bare page ``{fields, items}``."""
+    text = quote_numbers(body)
+    if not in_envelope:
+        text = F.concat(F.lit('{"data":'), text, F.lit("}"))
+    return F.from_json(text, PAGE_TEXT_SCHEMA)
 
 
 def cell_type(cell_v: Column) -> Column:

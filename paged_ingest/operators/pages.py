@@ -137,11 +137,12 @@ def rows_per_chunk(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def decoded_rows(kept_pages: DataFrame, schema: T.StructType,
-                 keep: tuple[str, ...] = ("chunk_id",)) -> DataFrame:
+                 keep: tuple[str, ...] = ("chunk_id",), in_envelope: bool = True) -> DataFrame:
     """Typed rows of kept pages. Each cell is bound by the page's own field
     names, never by position; a field the page lacks is null. String columns
-    keep the cell text; numeric columns are cast from it."""
-    p = kept_pages.select(*keep, "first_pos", page_text(F.col("body")).alias("_p"))
+    keep the cell text; numeric columns are cast from it. Bodies are reply
+    envelopes, or bare page documents with ``in_envelope=False``."""
+    p = kept_pages.select(*keep, "first_pos", page_text(F.col("body"), in_envelope).alias("_p"))
     items = p.select(*keep, "first_pos", F.col("_p.data.fields").alias("_fields"),
                      F.posexplode("_p.data.items").alias("_item_no", "_item"))
     out = [*keep, (F.col("first_pos") + F.col("_item_no")).cast("bigint").alias("pos")]

@@ -28,5 +28,6 @@ def spark():
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     ship_package(spark)
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     yield spark
     spark.stop()
