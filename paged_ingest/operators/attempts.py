@@ -6,7 +6,7 @@ than once (same ``attempt_id``); every job here counts an attempt once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paged_ingest.functions.envelope import (OK, cell_type, page_text,
@@ -23,10 +23,54 @@ def dedupe_attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["attempt_id"]).select(*RESPONSE_COLUMNS)
 
 
+FACT_COLUMNS = ["attempt_id", "request_id", "run_id", "chunk_id", "api_name", "lane", "req_offset",
+                "req_limit", "attempt", "sent_at", "elapsed_ms", "http_status", "landed_at"]
+
+
+def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
+    """Distinct attempts with their envelope facts and class, without bodies.
+
+    Each landed row is parsed where it is read, before any shuffle, and only
+    the small facts travel on: code, msg, class, throttled, n_items, has_more
+    (ok pages), has_more_kind, fields (ok pages), no_body, not_json and
+    body_chars. Copies of an attempt are equal, so their facts are equal and
+    collapse in a hash aggregation over all columns. With ``by`` the facts are
+    hash-partitioned by that column first, and the de-duplication (and any
+    later aggregate or window keyed by it) runs inside that partitioning.
+    """
+    e = with_envelope(responses)
+    ok = F.col("class") == OK
+    facts = e.select(
+        *FACT_COLUMNS, "code", "msg", "class", "throttled", "n_items", "has_more", "has_more_kind",
+        F.when(ok, F.try_variant_get("_v", "$.data.fields", "array<string>")).alias("fields"),
+        F.col("body").isNull().alias("no_body"),
+        (F.col("body").isNotNull() & F.col("_v").isNull()).alias("not_json"),
+        F.char_length("body").cast("bigint").alias("body_chars"))
+    if by:
+        facts = facts.repartition(by)
+    return facts.dropDuplicates()
+
+
 def classified_attempts(responses: DataFrame) -> DataFrame:
-    """Distinct attempts with envelope facts and their class (see
-    :func:`paged_ingest.functions.envelope.with_envelope`)."""
-    return with_envelope(dedupe_attempts(responses))
+    """Distinct, classified attempts (see :func:`attempt_facts`)."""
+    return attempt_facts(responses)
+
+
+def with_bodies(selected: DataFrame, responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Attach the reply body to selected attempts.
+
+    Only the selected attempts' rows cross the shuffle with their bodies, once:
+    the landed rows are semi-joined to the selection on attempt_id, one copy
+    per attempt is kept inside that partitioning, and the selection's other
+    columns are joined back on the same key.
+    """
+    keep = keep or [c for c in selected.columns if c != "attempt_id"]
+    ids = selected.select("attempt_id")
+    raw = (responses.select("attempt_id", "body")
+           .join(ids, "attempt_id", "left_semi"))
+    one = (raw.withColumn("_rn", F.row_number().over(Window.partitionBy("attempt_id").orderBy("attempt_id")))
+           .filter(F.col("_rn") == 1).drop("_rn"))
+    return selected.select("attempt_id", *keep).join(one, "attempt_id")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -43,18 +87,17 @@ def quarantine_bad_bodies(responses: DataFrame) -> DataFrame:
     truncated text) and 'no_code' when it is JSON but not an object with an
     integer code. The raw body is kept so the reply can be inspected later.
     """
-    c = classified_attempts(responses)
-    return (c.filter(F.col("body").isNotNull() & F.col("code").isNull())
-            .select("attempt_id", "request_id", "api_name", "http_status",
-                    F.when(F.col("_v").isNull(), F.lit("not_json"))
-                     .otherwise(F.lit("no_code")).alias("reason"),
-                    F.char_length("body").cast("bigint").alias("body_chars"),
-                    "body"))
+    bad = (attempt_facts(responses)
+           .filter(~F.col("no_body") & F.col("code").isNull())
+           .select("attempt_id", "request_id", "api_name", "http_status",
+                   F.when(F.col("not_json"), F.lit("not_json")).otherwise(F.lit("no_code")).alias("reason"),
+                   "body_chars"))
+    return with_bodies(bad, responses)
 
 
 def ok_pages(responses: DataFrame) -> DataFrame:
-    """Distinct attempts of class ok, with their parsed envelope."""
-    return classified_attempts(responses).filter(F.col("class") == OK)
+    """Distinct attempts of class ok, with their facts and body."""
+    return with_bodies(attempt_facts(responses).filter(F.col("class") == OK), responses)
 
 
 def page_cells(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -80,11 +123,13 @@ def infer_endpoint_schema(responses: DataFrame) -> DataFrame:
 
     position is the field's index in the earliest page listing it (by
     sent_at, then attempt_id); pages counts the ok attempts listing it; type is
-    'null', 'string', 'long', 'double' or 'mixed' over all its cells. Each page
-    contributes one row per field with its type counts, so the final
-    aggregation is a small partial-then-final group by (api_name, field).
+    'null', 'string', 'long', 'double' or 'mixed' over all its cells. Every
+    landed row is reduced where it is read to one small row per field with its
+    type counts; copies collapse, and the final aggregation is a partial-then-
+    final group by (api_name, field).
     """
-    p = ok_pages(responses).select(
+    e = with_envelope(responses).filter(F.col("class") == OK)
+    p = e.select(
         "api_name", "attempt_id", "sent_at",
         F.try_variant_get("_v", "$.data.fields", "array<string>").alias("_fields"),
         F.try_variant_get("_v", "$.data.items", "array<variant>").alias("_items"))
@@ -99,15 +144,14 @@ def infer_endpoint_schema(responses: DataFrame) -> DataFrame:
         return F.size(F.filter(types, pred)).cast("bigint")
 
     per_field = per_field.select(
-        "api_name", "field", "attempt_id",
-        F.struct("sent_at", "attempt_id", "position").alias("_first"),
+        "api_name", "field", "attempt_id", "sent_at", "position",
         n_of(lambda t: t != "null").alias("_nn"),
         n_of(lambda t: t == "string").alias("_str"),
         n_of(lambda t: t == "long").alias("_long"),
-        n_of(lambda t: (t == "long") | (t == "double")).alias("_num"))
+        n_of(lambda t: (t == "long") | (t == "double")).alias("_num")).dropDuplicates()
     agg = per_field.groupBy("api_name", "field").agg(
-        F.min("_first").alias("_first"),
-        F.count_distinct("attempt_id").alias("pages"),
+        F.min(F.struct("sent_at", "attempt_id", "position")).alias("_first"),
+        F.count(F.lit(1)).alias("pages"),
         F.sum("_nn").alias("_nn"), F.sum("_str").alias("_str"),
         F.sum("_long").alias("_long"), F.sum("_num").alias("_num"))
     kind = (F.when(F.col("_nn") == 0, F.lit("null"))
@@ -116,14 +160,14 @@ def infer_endpoint_schema(responses: DataFrame) -> DataFrame:
             .when(F.col("_num") == F.col("_nn"), F.lit("double"))
             .otherwise(F.lit("mixed")))
     return agg.select("api_name", "field", F.col("_first.position").cast("int").alias("position"),
-                      "pages", kind.alias("type"))
+                      F.col("pages").cast("bigint").alias("pages"), kind.alias("type"))
 
 
 def endpoint_stop_style(responses: DataFrame) -> DataFrame:
     """How each endpoint's ok pages signal the end: a boolean has_more, a 0/1
     has_more, no flag at all, or a mix. Only endpoints whose pages all carry a
     flag may be read without treating a short page as the last one."""
-    okp = ok_pages(responses)
+    okp = attempt_facts(responses).filter(F.col("class") == OK)
     kind = F.col("has_more_kind")
     agg = okp.groupBy("api_name").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -141,18 +185,20 @@ def distinct_codes_approx(responses: DataFrame, field: str = "ts_code") -> DataF
     """Distinct ``field`` values per endpoint over its ok pages, with the
     number of non-null cells.
 
-    The count is a two-level aggregation: a map-side partial distinct on
-    (api_name, code), one shuffle of the distinct pairs, then a count per
-    endpoint. Its cost is bounded by the number of distinct codes, not by the
-    number of cells, and its answer is exact, which is within any error bound.
+    Each landed row is reduced where it is read to the array of its codes;
+    copies collapse; then a two-level aggregation (a partial distinct on
+    (api_name, code), one shuffle of the distinct pairs, a count per endpoint)
+    gives the count. Its cost is bounded by the number of distinct codes, not
+    of cells, and its answer is exact, which is within any error bound.
     """
-    pages = ok_pages(responses).select(
-        "api_name", page_text(F.col("body")).alias("_p"))
+    e = with_envelope(responses).filter(F.col("class") == OK)
+    p = e.select("api_name", "attempt_id", page_text(F.col("body")).alias("_p"))
     pos = F.array_position(F.col("_p.data.fields"), field) - 1
-    codes = pages.select(
-        "api_name",
-        F.explode(F.transform(F.col("_p.data.items"), lambda it: F.get(it, pos))).alias("code")
-    ).filter(F.col("code").isNotNull())
+    per_page = p.select("api_name", "attempt_id",
+                        F.transform(F.col("_p.data.items"), lambda it: F.get(it, pos)).alias("_codes")
+                        ).dropDuplicates(["attempt_id"])
+    codes = (per_page.select("api_name", F.explode("_codes").alias("code"))
+             .filter(F.col("code").isNotNull()))
     pairs = codes.groupBy("api_name", "code").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("api_name").agg(
         F.sum("_n").cast("bigint").alias("n_cells"),

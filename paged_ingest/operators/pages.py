@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paged_ingest.functions.envelope import END_OF_RANGE, OK, page_text
+from paged_ingest.operators.attempts import with_bodies
 from paged_ingest.operators.requests import attempts_by_request
 
 
@@ -86,7 +87,7 @@ def field_order_drift(responses: DataFrame) -> DataFrame:
     """Kept pages whose field list differs from page 0 of the same run and
     chunk; same_names tells whether only the order changed."""
     kept = assemble(attempts_by_request(responses)).filter(F.col("kept"))
-    kept = kept.withColumn("_fields", F.try_variant_get("_v", "$.data.fields", "array<string>"))
+    kept = kept.withColumn("_fields", F.col("fields"))
     w = Window.partitionBy("run_id", "chunk_id").orderBy("page_no")
     first = F.first("_fields").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     kept = kept.withColumn("_first_fields", first)
@@ -163,8 +164,10 @@ DAILY_SCHEMA = T.StructType([
 def complete_chunk_pages(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept pages of complete chunks (latest run only) and the chunks left out.
 
-    Returns ``(pages, failed)`` where failed lists chunk_id, run_id of chunks
-    whose latest run has a request without a final answer.
+    Returns ``(pages, failed)``: pages are facts without bodies (attach them
+    with :func:`paged_ingest.operators.attempts.with_bodies`); failed lists
+    chunk_id, run_id of chunks whose latest run has a request without a final
+    answer.
     """
     a = attempts_by_request(responses)
     latest = latest_runs(a, runs)
@@ -181,5 +184,6 @@ def decode_landed_responses(responses: DataFrame, runs: DataFrame, api_name: str
                             schema: T.StructType = DAILY_SCHEMA) -> DataFrame:
     """Typed rows of one endpoint's landed replies, per chunk in page order,
     from complete chunks only (each chunk's latest run)."""
-    pages, _ = complete_chunk_pages(responses.filter(F.col("api_name") == api_name), runs)
-    return decoded_rows(pages, schema)
+    scoped = responses.filter(F.col("api_name") == api_name)
+    pages, _ = complete_chunk_pages(scoped, runs)
+    return decoded_rows(with_bodies(pages.select("attempt_id", "chunk_id", "first_pos"), scoped), schema)

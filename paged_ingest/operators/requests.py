@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paged_ingest.functions.envelope import FATAL, RETRYABLE, with_envelope
-from paged_ingest.operators.attempts import RESPONSE_COLUMNS
+from paged_ingest.functions.envelope import FATAL, RETRYABLE
+from paged_ingest.operators.attempts import attempt_facts
 
 # Retry policy: 3 retries after the first try, so at most 4 attempts, and a
 # delay of min(base * 2^k, cap) seconds before retry k + 1.
@@ -21,11 +21,9 @@ BACKOFF_CAP_S = 60.0
 
 
 def attempts_by_request(responses: DataFrame) -> DataFrame:
-    """Distinct, classified attempts, hash-partitioned by request_id."""
-    distinct = (responses.repartition("request_id")
-                .dropDuplicates(["request_id", "attempt_id"])
-                .select(*RESPONSE_COLUMNS))
-    return with_envelope(distinct)
+    """Distinct, classified attempts (facts, no bodies), hash-partitioned by
+    request_id."""
+    return attempt_facts(responses, by="request_id")
 
 
 def backoff_delay(k: F.Column) -> F.Column:
@@ -92,9 +90,8 @@ def backoff_compliance(responses: DataFrame) -> DataFrame:
     minimum backoff delay. The previous attempt is the one numbered
     ``attempt - 1`` (the greatest attempt_id if there are several), found with
     a range frame over the attempt number inside each request."""
-    a = (responses.repartition("request_id")
-         .dropDuplicates(["request_id", "attempt_id"])
-         .select("attempt_id", "request_id", "attempt", "sent_at", "elapsed_ms"))
+    a = (responses.select("attempt_id", "request_id", "attempt", "sent_at", "elapsed_ms")
+         .repartition("request_id").dropDuplicates())
     end_us = F.unix_micros("sent_at") + F.col("elapsed_ms").cast("bigint") * 1000
     a = a.withColumn("_end_us", end_us)
     prev_w = Window.partitionBy("request_id").orderBy("attempt").rangeBetween(-1, -1)

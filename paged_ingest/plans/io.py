@@ -13,6 +13,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     finished, so readers of ``path`` never see a half-written table, and the
     previous version of a table (at its own path) stays readable meanwhile.
     """
+    if partition_by:
+        # One task per partition value, so each value gets one file, not one per task.
+        df = df.repartition(*partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

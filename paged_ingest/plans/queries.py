@@ -100,7 +100,8 @@ def decode_landed_responses(spark, folder, api_name: str = "daily"):
     page_df, failed = pages.complete_chunk_pages(responses, _t(spark, folder, "runs"))
     root = scratch_path(spark, f"decoded_{api_name}")
     write_table(failed, f"{root}/failed_chunks")
-    return write_table(pages.decoded_rows(page_df, pages.DAILY_SCHEMA), f"{root}/rows",
+    bodies = attempts.with_bodies(page_df.select("attempt_id", "chunk_id", "first_pos"), responses)
+    return write_table(pages.decoded_rows(bodies, pages.DAILY_SCHEMA), f"{root}/rows",
                        partition_by=["chunk_id"])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paged_ingest.operators.attempts import with_bodies
 from paged_ingest.operators.pages import DAILY_SCHEMA, complete_chunk_pages, decoded_rows
 
 
@@ -39,7 +40,8 @@ def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
         landed = (spark.read.schema(landed_schema).parquet(f"{root}/landed").drop("epoch")
                   .join(touched, "chunk_id", "left_semi"))
         pages, _failed = complete_chunk_pages(landed, runs)
-        rows = decoded_rows(pages, data_schema)
+        rows = decoded_rows(with_bodies(pages.select("attempt_id", "chunk_id", "first_pos"), landed),
+                            data_schema)
         (rows.withColumn("epoch", epoch).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{root}/rows"))
         (touched.withColumn("epoch", epoch).write.mode("overwrite")

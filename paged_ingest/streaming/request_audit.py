@@ -21,9 +21,17 @@ KEYS = ["api_name", "minute"]
 COUNTS = ["calls", "ok", "retryable", "end_of_range", "fatal", "throttled"]
 
 
-def minute_counts(attempts: DataFrame) -> DataFrame:
-    """Counts per endpoint and minute of already distinct attempts."""
-    c = with_envelope(attempts).withColumn("minute", F.date_trunc("minute", "sent_at"))
+def attempt_classes(attempts: DataFrame) -> DataFrame:
+    """Per landed row: its attempt, endpoint, minute, class and throttle flag.
+    Bodies are parsed where they are read and do not go further."""
+    return (with_envelope(attempts)
+            .select("attempt_id", "api_name", F.date_trunc("minute", "sent_at").alias("minute"),
+                    "class", "throttled"))
+
+
+def minute_counts(classes: DataFrame) -> DataFrame:
+    """Counts per endpoint and minute of distinct classified attempts."""
+    c = classes
     cls = F.col("class")
     return c.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("calls"),
@@ -41,7 +49,7 @@ def start_request_audit(spark: SparkSession, source_dir: str, schema: T.StructTy
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    counts = minute_counts(stream.dropDuplicates(["attempt_id"]))
+    counts = minute_counts(attempt_classes(stream).dropDuplicates(["attempt_id"]))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
