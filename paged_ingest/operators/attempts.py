@@ -23,6 +23,20 @@ def dedupe_attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["attempt_id"]).select(*RESPONSE_COLUMNS)
 
 
+def spread_for_parsing(responses: DataFrame, key: str = "attempt_id") -> DataFrame:
+    """Parsing replies is CPU work done where rows are read. When the scan
+    yields fewer tasks than the cluster has cores (a few large files), the
+    rows are first hash-partitioned by ``key``; later de-duplication and
+    aggregation keyed by it then need no further shuffle. A log stored in
+    many files is parsed in place."""
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, key)
+    return responses
+
+
 FACT_COLUMNS = ["attempt_id", "request_id", "run_id", "chunk_id", "api_name", "lane", "req_offset",
                 "req_limit", "attempt", "sent_at", "elapsed_ms", "http_status", "landed_at"]
 
@@ -38,7 +52,7 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
     hash-partitioned by that column first, and the de-duplication (and any
     later aggregate or window keyed by it) runs inside that partitioning.
     """
-    e = with_envelope(responses)
+    e = with_envelope(spread_for_parsing(responses, by or "attempt_id"))
     ok = F.col("class") == OK
     facts = e.select(
         *FACT_COLUMNS, "code", "msg", "class", "throttled", "n_items", "has_more", "has_more_kind",
@@ -51,9 +65,25 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
     return facts.dropDuplicates()
 
 
+def as_facts(df: DataFrame, by: str | None = None) -> DataFrame:
+    """``df`` itself when it already holds attempt facts (computed once and
+    reused by several jobs), else the facts of the landed rows in ``df``."""
+    if "class" in df.columns:
+        return df
+    return attempt_facts(df, by)
+
+
 def classified_attempts(responses: DataFrame) -> DataFrame:
     """Distinct, classified attempts (see :func:`attempt_facts`)."""
-    return attempt_facts(responses)
+    return as_facts(responses)
+
+
+def distinct_rows(responses: DataFrame) -> DataFrame:
+    """One landed row per attempt, body included, for jobs that need every
+    body: one shuffle by attempt_id keeps the first copy of each."""
+    w = Window.partitionBy("attempt_id").orderBy("attempt_id")
+    return (responses.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn"))
 
 
 def with_bodies(selected: DataFrame, responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -87,7 +117,7 @@ def quarantine_bad_bodies(responses: DataFrame) -> DataFrame:
     truncated text) and 'no_code' when it is JSON but not an object with an
     integer code. The raw body is kept so the reply can be inspected later.
     """
-    bad = (attempt_facts(responses)
+    bad = (as_facts(responses)
            .filter(~F.col("no_body") & F.col("code").isNull())
            .select("attempt_id", "request_id", "api_name", "http_status",
                    F.when(F.col("not_json"), F.lit("not_json")).otherwise(F.lit("no_code")).alias("reason"),
@@ -96,8 +126,8 @@ def quarantine_bad_bodies(responses: DataFrame) -> DataFrame:
 
 
 def ok_pages(responses: DataFrame) -> DataFrame:
-    """Distinct attempts of class ok, with their facts and body."""
-    return with_bodies(attempt_facts(responses).filter(F.col("class") == OK), responses)
+    """Distinct attempts of class ok, with their envelope and body."""
+    return with_envelope(distinct_rows(responses)).filter(F.col("class") == OK)
 
 
 def page_cells(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -128,17 +158,19 @@ def infer_endpoint_schema(responses: DataFrame) -> DataFrame:
     type counts; copies collapse, and the final aggregation is a partial-then-
     final group by (api_name, field).
     """
-    e = with_envelope(responses).filter(F.col("class") == OK)
+    e = with_envelope(spread_for_parsing(responses)).filter(F.col("class") == OK)
+    items = F.coalesce(F.try_variant_get("_v", "$.data.items", "array<variant>"),
+                       F.array().cast("array<variant>"))
+    # One pass over the items: each becomes the array of its cells' types.
     p = e.select(
         "api_name", "attempt_id", "sent_at",
         F.try_variant_get("_v", "$.data.fields", "array<string>").alias("_fields"),
-        F.try_variant_get("_v", "$.data.items", "array<variant>").alias("_items"))
-    per_field = p.select("api_name", "attempt_id", "sent_at", "_items",
+        F.transform(items, lambda it: F.transform(
+            F.coalesce(F.try_variant_get(it, "$", "array<variant>"), F.array().cast("array<variant>")),
+            cell_type)).alias("_types"))
+    per_field = p.select("api_name", "attempt_id", "sent_at", "_types",
                          F.posexplode("_fields").alias("position", "field"))
-    types = F.transform(
-        F.coalesce(F.col("_items"), F.array().cast("array<variant>")),
-        lambda it: cell_type(F.get(F.try_variant_get(it, "$", "array<variant>"),
-                                   F.col("position"))))
+    types = F.transform("_types", lambda row: F.coalesce(F.get(row, F.col("position")), F.lit("null")))
 
     def n_of(pred):
         return F.size(F.filter(types, pred)).cast("bigint")
@@ -167,7 +199,7 @@ def endpoint_stop_style(responses: DataFrame) -> DataFrame:
     """How each endpoint's ok pages signal the end: a boolean has_more, a 0/1
     has_more, no flag at all, or a mix. Only endpoints whose pages all carry a
     flag may be read without treating a short page as the last one."""
-    okp = attempt_facts(responses).filter(F.col("class") == OK)
+    okp = as_facts(responses).filter(F.col("class") == OK)
     kind = F.col("has_more_kind")
     agg = okp.groupBy("api_name").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -191,7 +223,7 @@ def distinct_codes_approx(responses: DataFrame, field: str = "ts_code") -> DataF
     gives the count. Its cost is bounded by the number of distinct codes, not
     of cells, and its answer is exact, which is within any error bound.
     """
-    e = with_envelope(responses).filter(F.col("class") == OK)
+    e = with_envelope(spread_for_parsing(responses)).filter(F.col("class") == OK)
     p = e.select("api_name", "attempt_id", page_text(F.col("body")).alias("_p"))
     pos = F.array_position(F.col("_p.data.fields"), field) - 1
     per_page = p.select("api_name", "attempt_id",

@@ -37,8 +37,9 @@ def assemble(attempts: DataFrame) -> DataFrame:
     """Pages of every run and chunk in order, with page_no, terminal, kept,
     first_pos and gap. Keeps the page body and envelope for later decoding."""
     pages = pick_pages(attempts)
+    # Only running frames: a page is kept when no earlier page is terminal,
+    # so the window streams through a chunk however many pages it has.
     w = Window.partitionBy("run_id", "chunk_id").orderBy(*_page_order())
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     terminal = ((F.col("has_more") == F.lit(False))
                 | (F.col("has_more").isNull() & F.col("req_limit").isNotNull()
@@ -47,11 +48,11 @@ def assemble(attempts: DataFrame) -> DataFrame:
     pages = (pages
              .withColumn("page_no", (F.row_number().over(w) - 1).cast("bigint"))
              .withColumn("terminal", F.coalesce(terminal, F.lit(False))))
-    first_terminal = F.min(F.when(F.col("terminal"), F.col("page_no"))).over(w_all)
+    terminal_before = F.max(F.col("terminal").cast("int")).over(w_before)
     prev_offset = F.lag("req_offset").over(w)
     prev_items = F.lag("n_items").over(w)
     pages = (pages
-             .withColumn("kept", first_terminal.isNull() | (F.col("page_no") <= first_terminal))
+             .withColumn("kept", F.coalesce(terminal_before, F.lit(0)) == 0)
              .withColumn("_before", F.coalesce(F.sum("n_items").over(w_before), F.lit(0)).cast("bigint"))
              .withColumn("_prev_end", prev_offset + prev_items))
     first_pos = F.when(F.col("kept"), F.col("_before"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paged_ingest.functions.envelope import FATAL, RETRYABLE
-from paged_ingest.operators.attempts import attempt_facts
+from paged_ingest.operators.attempts import as_facts
 
 # Retry policy: 3 retries after the first try, so at most 4 attempts, and a
 # delay of min(base * 2^k, cap) seconds before retry k + 1.
@@ -23,7 +23,7 @@ BACKOFF_CAP_S = 60.0
 def attempts_by_request(responses: DataFrame) -> DataFrame:
     """Distinct, classified attempts (facts, no bodies), hash-partitioned by
     request_id."""
-    return attempt_facts(responses, by="request_id")
+    return as_facts(responses, by="request_id")
 
 
 def backoff_delay(k: F.Column) -> F.Column:

@@ -150,12 +150,14 @@ def run_restarts(spark, folder):
 def request_log_audit(spark, folder):
     """Classify, split requests into retry and dead-letter tables, and write
     the per-endpoint summary; returns the summary."""
-    responses = _t(spark, folder, "responses")
+    # The facts are computed once, partitioned by request, and every output
+    # of the audit is derived from that checkpoint.
+    facts = attempts.attempt_facts(_t(spark, folder, "responses"), by="request_id").checkpoint()
     api_limits = _t(spark, folder, "api_limits")
     root = scratch_path(spark, "request_log_audit")
-    write_table(requests.retry_queue(responses), f"{root}/retry")
-    write_table(requests.dead_letter_requests(responses), f"{root}/dead_letter")
-    return write_table(audit.endpoint_audit(responses, api_limits), f"{root}/summary")
+    write_table(requests.retry_queue(facts), f"{root}/retry")
+    write_table(requests.dead_letter_requests(facts), f"{root}/dead_letter")
+    return write_table(audit.endpoint_audit(facts, api_limits), f"{root}/summary")
 
 
 # ---- limits record ------------------------------------------------------------
