@@ -52,7 +52,8 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
     hash-partitioned by that column first, and the de-duplication (and any
     later aggregate or window keyed by it) runs inside that partitioning.
     """
-    e = with_envelope(spread_for_parsing(responses, by or "attempt_id"))
+    source = spread_for_parsing(responses, by or "attempt_id")
+    e = with_envelope(source)
     ok = F.col("class") == OK
     facts = e.select(
         *FACT_COLUMNS, "code", "msg", "class", "throttled", "n_items", "has_more", "has_more_kind",
@@ -60,7 +61,7 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
         F.col("body").isNull().alias("no_body"),
         (F.col("body").isNotNull() & F.col("_v").isNull()).alias("not_json"),
         F.char_length("body").cast("bigint").alias("body_chars"))
-    if by:
+    if by and source is responses:
         facts = facts.repartition(by)
     return facts.dropDuplicates()
 
