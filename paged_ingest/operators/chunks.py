@@ -215,3 +215,19 @@ def chunk_status_report(manifest: DataFrame, jobs: DataFrame, landed_files: Data
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("rows"))
     return agg.join(jobs.select("job_id", "api_name"), "job_id").select(
         "job_id", "api_name", "chunks", "written", "failed", "pending", "files_present", "rows")
+
+
+def chunk_size_report(chunks: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """How each job's landed rows spread over its chunks (each chunk's latest
+    run): chunks, complete chunks, rows, the largest chunk and its share of
+    the job's rows, and the mean. A large share marks a hot chunk worth
+    splitting before the next pull, as one chunk is read by one lane."""
+    sizes = rows_per_chunk(responses, runs).join(
+        unique_chunks(chunks).select("chunk_id", "job_id"), "chunk_id")
+    agg = sizes.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("chunks"),
+        F.count_if("complete").alias("complete_chunks"),
+        F.sum("n_rows").cast("bigint").alias("rows"),
+        F.max("n_rows").cast("bigint").alias("max_rows"),
+        F.avg("n_rows").cast("double").alias("mean_rows"))
+    return agg.withColumn("top_share", F.when(F.col("rows") > 0, F.col("max_rows") / F.col("rows")).cast("double"))

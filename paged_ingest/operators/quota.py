@@ -110,3 +110,26 @@ def infer_page_cap(responses: DataFrame) -> DataFrame:
               .when(F.col("_fallback").isNotNull(), F.lit("fallback"))
               .otherwise(F.lit("default")))
     return agg.select("api_name", cap.cast("int").alias("page_cap"), source.alias("source"))
+
+
+def limits_drift(responses: DataFrame, api_limits: DataFrame) -> DataFrame:
+    """The stored limits record against what the request log shows, per
+    called endpoint: stored and inferred page cap and quota, and whether the
+    record is stale. A page cap is stale when the log gives one (probe or
+    fallback) that differs from the stored one; a quota is stale when the
+    endpoint was throttled in its first minute at a count other than the
+    stored quota. Three per-endpoint aggregates, joined on api_name."""
+    stored = latest_limits(api_limits).select(
+        "api_name", F.col("limit_per_request").alias("stored_page_cap"),
+        F.col("rate_limit").alias("stored_quota"))
+    cap = infer_page_cap(responses).select(
+        "api_name", F.col("page_cap").alias("inferred_page_cap"), F.col("source").alias("cap_source"))
+    rate = infer_rate_limit(responses).select(
+        "api_name", F.col("rate_limit").alias("inferred_quota"), "throttled")
+    j = cap.join(rate, "api_name").join(stored, "api_name", "left")
+    cap_stale = (F.col("cap_source").isin("probe", "fallback")
+                 & ~F.col("stored_page_cap").eqNullSafe(F.col("inferred_page_cap")))
+    quota_stale = F.col("throttled") & ~F.col("stored_quota").eqNullSafe(F.col("inferred_quota"))
+    return j.select("api_name", "stored_page_cap", "inferred_page_cap", "cap_source",
+                    "stored_quota", "inferred_quota", cap_stale.alias("page_cap_stale"),
+                    quota_stale.alias("quota_stale"))

@@ -323,3 +323,14 @@ def decode_all_endpoints(spark, folder):
     return decode_all.decode_all_endpoints(spark, _t(spark, folder, "responses"),
                                            _t(spark, folder, "runs"),
                                            scratch_path(spark, "decoded_endpoints"))
+
+
+def limits_drift(spark, folder):
+    """Stored limits against the caps and quotas the request log shows."""
+    return quota.limits_drift(_t(spark, folder, "responses"), _t(spark, folder, "api_limits"))
+
+
+def chunk_size_report(spark, folder):
+    """Rows per chunk of each job, and the share of its largest chunk."""
+    return chunks.chunk_size_report(_t(spark, folder, "chunks"), _t(spark, folder, "responses"),
+                                    _t(spark, folder, "runs"))
