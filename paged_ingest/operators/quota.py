@@ -2,9 +2,9 @@
 
 The trailing-minute count of :func:`quota_window` is a range window. A window
 partitioned by endpoint alone would put one busy endpoint's whole history in
-one task, so calls are cut into hour buckets per endpoint; the last minute of
-each bucket is copied into the next one as read-only context, which makes
-every trailing minute complete inside one bucket.
+one task, so calls are cut into ten-minute buckets per endpoint; the last
+minute of each bucket is copied into the next one as read-only context, which
+makes every trailing minute complete inside one bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from paged_ingest.operators.attempts import classified_attempts
 from paged_ingest.operators.limits import latest_limits
 
 WINDOW_US = 60_000_000          # the quota window: one minute
-BUCKET_US = 3_600_000_000       # window partitions: one hour of one endpoint
+BUCKET_US = 600_000_000         # window partitions: ten minutes of one endpoint
 
 # Page sizes tried, largest first, when an endpoint has no unlimited probe.
 FALLBACK_PAGE_SIZES = (500000, 200000, 100000, 50000, 20000, 10000, 5000)

@@ -19,6 +19,8 @@ from paged_ingest.plans.io import write_table
 from paged_ingest.session import apply_job_conf, scratch_path
 from paged_ingest.sources.tables import read_table
 
+ROWS_PER_FILE = 1_000_000
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_job_conf(spark)
@@ -102,7 +104,7 @@ def decode_landed_responses(spark, folder, api_name: str = "daily"):
     write_table(failed, f"{root}/failed_chunks")
     bodies = attempts.with_bodies(page_df.select("attempt_id", "chunk_id", "first_pos"), responses)
     return write_table(pages.decoded_rows(bodies, pages.DAILY_SCHEMA), f"{root}/rows",
-                       partition_by=["chunk_id"])
+                       partition_by=["chunk_id"], file_key=F.floor(F.col("pos") / ROWS_PER_FILE))
 
 
 # ---- request log: quota, limits, metrics -------------------------------------

@@ -73,11 +73,18 @@ def _chunk_options(base: dict, params: dict) -> ScanOptions:
 
 def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
                 options: dict, transport_options: dict | None = None, lanes: int = 4,
-                tolerant: bool = False) -> DataFrame:
+                tolerant: bool = False, lanes_per_chunk: int = 1) -> DataFrame:
     """Records of a chunked scan (see module doc). ``chunks`` has
     ``chunk_index`` and ``params`` (map of string to string). ``options`` are
     scan options shared by all chunks; a chunk's ``offset`` and ``limit``
-    parameters set its row range. ``options['quota']`` is shared by all lanes."""
+    parameters set its row range. ``options['quota']`` is shared by all lanes.
+
+    With ``lanes_per_chunk`` K above 1 every chunk is read as K sub-lanes of
+    fixed-size pages (sub-lane k reads pages k, k+K, ...), which run as
+    separate units of work: a chunk that holds a large share of all rows is
+    then read in parallel instead of by one task. Positions stay the rows'
+    offsets within the chunk, and a chunk fails when any of its sub-lanes
+    fails."""
     out_schema = record_schema(data_schema)
     arrow_schema = to_arrow_schema(out_schema)
     columns = [f.name for f in data_schema.fields]
@@ -97,6 +104,8 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
         for n in names:
             buf[n].append(values.get(n))
 
+    k_lanes = max(1, lanes_per_chunk)
+
     def fetch(batches):
         lane = TaskContext.get().partitionId() if TaskContext.get() else 0
         client = load_transport(transport, t_opts)
@@ -106,13 +115,18 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
             for chunk in rb.to_pylist():
                 index = chunk["chunk_index"]
                 params = dict(chunk["params"] or {})
-                pager = Pager(client, _chunk_options(base, params), lane=0, lanes=1, pacer=pacer)
+                opts = _chunk_options(base, params)
+                sub = chunk["_sub_lane"]
+                if k_lanes > 1:
+                    opts.mode = "lanes"
+                pager = Pager(client, opts, lane=sub, lanes=k_lanes, pacer=pacer)
                 buf, n_rows, status, code, msg = empty(), 0, "ok", None, None
                 try:
                     for page in pager.scan():
-                        for row in bind_rows(page, columns):
+                        for i, row in enumerate(bind_rows(page, columns)):
                             values = {c: convert_cell(v, k) for c, v, k in zip(columns, row, kinds)}
-                            add(buf, kind="row", chunk_index=index, pos=n_rows, **values)
+                            add(buf, kind="row", chunk_index=index, pos=page.offset - opts.offset + i,
+                                **values)
                             n_rows += 1
                         if len(buf["kind"]) >= 4096:
                             yield batch(buf)
@@ -130,9 +144,9 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
                     n_rows=0 if status == "failed" else n_rows, code=code, msg=msg)
                 yield batch(buf)
 
-    return (chunks.select(F.col("chunk_index").cast("bigint"), F.col("params"))
-            .repartition(n_lanes)
-            .mapInArrow(fetch, out_schema))
+    units = chunks.select(F.col("chunk_index").cast("bigint"), F.col("params"),
+                          F.explode(F.sequence(F.lit(0), F.lit(k_lanes - 1))).alias("_sub_lane"))
+    return units.repartition(n_lanes).mapInArrow(fetch, out_schema)
 
 
 def land_scan(records: DataFrame, path: str) -> DataFrame:
@@ -146,7 +160,14 @@ def scan_parts(records: DataFrame, data_schema: T.StructType) -> tuple[DataFrame
     """Split landed records into (rows, statuses, calls). Rows of failed
     chunks are removed."""
     kind = F.col("kind")
-    status = records.filter(kind == "chunk").select("chunk_index", "status", "n_rows", "code", "msg")
+    lanes = records.filter(kind == "chunk")
+    failed_lane = F.col("status") == "failed"
+    status = lanes.groupBy("chunk_index").agg(
+        F.when(F.max(failed_lane.cast("int")) == 1, F.lit("failed")).otherwise(F.lit("ok")).alias("status"),
+        F.when(F.max(failed_lane.cast("int")) == 1, F.lit(0)).otherwise(F.sum("n_rows"))
+         .cast("bigint").alias("n_rows"),
+        F.max_by("code", failed_lane).alias("code"),
+        F.max_by("msg", failed_lane).alias("msg"))
     failed = status.filter(F.col("status") == "failed").select("chunk_index")
     rows = (records.filter(kind == "row")
             .join(failed, "chunk_index", "left_anti")

@@ -186,3 +186,13 @@ def test_bad_format_fails_before_any_request(spark):
         download_chunks(spark, c, api_name="fake", fields="value", data_schema=SCHEMA,
                         transport="no.such.module:nothing", output_dir="/nonexistent",
                         file_format="CSV")
+
+
+def test_a_chunk_split_over_sub_lanes_gives_every_row_once(spark):
+    c = spark.createDataFrame([(0, {"p": "a"}), (1, {"p": "b"})], "chunk_index long, params map<string,string>")
+    rec = scan_chunks(c, SCHEMA, SERVICE, {"api_name": "fake", "page_size": 2, "retries": 0},
+                      {"total_rows": 11, "cap": 1}, lanes=3, lanes_per_chunk=3)
+    rows, status, _ = scan_parts(rec.checkpoint(), SCHEMA)
+    got = sorted((r.chunk_index, r.pos, r.value) for r in rows.collect())
+    assert got == [(i, v, v) for i in (0, 1) for v in range(11)]
+    assert sorted((r.chunk_index, r.status, r.n_rows) for r in status.collect()) == [(0, "ok", 11), (1, "ok", 11)]
