@@ -31,10 +31,13 @@ def spread_for_parsing(responses: DataFrame, key: str = "attempt_id") -> DataFra
     many files is parsed in place."""
     if responses.isStreaming:
         return responses
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, key)
-    return responses
+    try:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        narrow = responses.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without access to the underlying RDDs parse in place.
+        return responses
+    return responses.repartition(cores, key) if narrow else responses
 
 
 FACT_COLUMNS = ["attempt_id", "request_id", "run_id", "chunk_id", "api_name", "lane", "req_offset",

@@ -16,7 +16,7 @@ from paged_ingest.operators import (attempts, audit, chunks, encode, frames, lim
                                     pages, quota, requests)
 from paged_ingest.plans import decode_all, export
 from paged_ingest.plans.io import write_table
-from paged_ingest.session import apply_job_conf, scratch_path
+from paged_ingest.session import apply_job_conf, scratch_path, ship_package
 from paged_ingest.sources.tables import read_table
 
 ROWS_PER_FILE = 1_000_000
@@ -216,6 +216,7 @@ def endpoint_date_rule(index: int, params: dict, job: dict) -> str:
 
 
 def partition_name_custom(spark, folder):
+    ship_package(spark)  # the rule runs on executors, which import it from this package
     return chunks.partition_names_custom(_t(spark, folder, "chunks"), _t(spark, folder, "jobs"),
                                          endpoint_date_rule)
 
