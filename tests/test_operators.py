@@ -196,3 +196,28 @@ def test_a_chunk_split_over_sub_lanes_gives_every_row_once(spark):
     got = sorted((r.chunk_index, r.pos, r.value) for r in rows.collect())
     assert got == [(i, v, v) for i in (0, 1) for v in range(11)]
     assert sorted((r.chunk_index, r.status, r.n_rows) for r in status.collect()) == [(0, "ok", 11), (1, "ok", 11)]
+
+
+def test_quota_window_matches_brute_force_on_a_hot_endpoint(spark):
+    import random
+    rnd = random.Random(7)
+    base = datetime(2024, 1, 2, 9, 55, 0)
+    rows = []
+    for i in range(400):   # most calls belong to one endpoint, across bucket edges
+        api = "hot" if i % 10 else "cold"
+        rows.append({"api_name": api, "sent_at": base + timedelta(microseconds=rnd.randrange(0, 1_800_000_000))})
+    rows.append({"api_name": "hot", "sent_at": rows[0]["sent_at"]})          # a tie
+    rows.append({"api_name": "hot", "sent_at": rows[1]["sent_at"] + timedelta(seconds=60)})  # exactly 60 s later
+    df = responses(spark, rows)
+    limits = spark.createDataFrame([("hot", 100, 30, T0), ("cold", 100, 0, T0)],
+                                   "api_name string, limit_per_request int, rate_limit int, last_updated timestamp")
+    got = {r.attempt_id: (r.calls_in_window, r.over_quota, None if r.wait_s is None else round(r.wait_s, 6))
+           for r in quota.quota_window(df, limits).collect()}
+    quotas = {"hot": 30, "cold": 0}
+    for i, r in enumerate(rows):
+        t = r["sent_at"]
+        window = [u["sent_at"] for u in rows
+                  if u["api_name"] == r["api_name"] and t - timedelta(seconds=60) < u["sent_at"] <= t]
+        over = quotas[r["api_name"]] > 0 and len(window) > quotas[r["api_name"]]
+        wait = round(60 - (t - min(window)).total_seconds(), 6) if over else None
+        assert got[i] == (len(window), over, wait), i
