@@ -7,12 +7,14 @@ import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
-# Null is written as nothing and the empty string as "", so both survive;
+# Null is written as nothing and the empty string as "" (Spark's default),
+# so both survive;
 # spaces inside values are kept as they are.
-CSV_EXPORT_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""',
+CSV_EXPORT_OPTIONS = {"header": "true", "nullValue": "",
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                       "encoding": "UTF-8"}
 
@@ -40,7 +42,23 @@ def exported_file(folder: str) -> str:
     return files[0]
 
 
+# On reading, a quoted empty field ("") becomes this marker and then the empty
+# string again, while an unquoted empty field becomes null.
+EMPTY_MARK = "\u0000"
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the read marker of quoted empty fields back into ''."""
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
+
+
 def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read an export back with every column as a string and no inference."""
+    """Read an export back with every column as a string and no inference;
+    null and the empty string stay distinct."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).csv(folder)
+    raw = (spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS)
+           .option("emptyValue", EMPTY_MARK).csv(folder))
+    return restore_empty_strings(raw)

@@ -221,3 +221,17 @@ def test_quota_window_matches_brute_force_on_a_hot_endpoint(spark):
         over = quotas[r["api_name"]] > 0 and len(window) > quotas[r["api_name"]]
         wait = round(60 - (t - min(window)).total_seconds(), 6) if over else None
         assert got[i] == (len(window), over, wait), i
+
+
+def test_csv_export_starts_with_a_byte_order_mark_and_round_trips(spark):
+    from paged_ingest.plans.export import export_csv_bom, exported_file, read_csv_export
+    # Made-up rows: leading and trailing spaces, full-width text, empty and null values.
+    rows = [("000001.SZ", "  平安 银行 ", ""), ("000002.SZ", "ＳＴ万科　", None), ("000003.SZ", "a,b \"q\"", "x")]
+    df = spark.createDataFrame(rows, "ts_code string, name string, note string")
+    out = scratch_path(spark, "test-export")
+    export_csv_bom(df, out)
+    with open(exported_file(out), "rb") as f:
+        raw = f.read()
+    assert raw[:3] == b"\xef\xbb\xbf" and raw.count(b"\xef\xbb\xbf") == 1
+    back = read_csv_export(spark, out, df.columns).collect()
+    assert sorted(map(tuple, back)) == sorted(rows)
