@@ -235,3 +235,16 @@ def test_csv_export_starts_with_a_byte_order_mark_and_round_trips(spark):
     assert raw[:3] == b"\xef\xbb\xbf" and raw.count(b"\xef\xbb\xbf") == 1
     back = read_csv_export(spark, out, df.columns).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_tolerant_download_then_rerun_fetches_only_the_failed_chunk(spark):
+    c = spark.createDataFrame([(0, {"p": "a"}), (1, {"p": "b"})], "chunk_index long, params map<string,string>")
+    out = scratch_path(spark, "test-resume")
+    opts = dict(api_name="fake", fields="value", data_schema=SCHEMA, transport=SERVICE, output_dir=out,
+                file_format="csv", scan_options={"page_size": 2, "retries": 0}, tolerant=True)
+    first = download_chunks(spark, c, transport_options={"total_rows": 5, "fail_params": {"p": "b"}}, **opts)
+    assert sorted((r.chunk_index, r.status, r.n_rows) for r in first.collect()) == [(0, "written", 5), (1, "failed", 0)]
+    assert sorted(r.value for r in read_landed(spark, out, SCHEMA, "csv").collect()) == [0, 1, 2, 3, 4]
+    second = download_chunks(spark, c, transport_options={"total_rows": 5}, **opts)
+    assert sorted((r.chunk_index, r.status, r.n_rows) for r in second.collect()) == [(0, "skipped", 5), (1, "written", 5)]
+    assert sorted(r.value for r in read_landed(spark, out, SCHEMA, "csv").collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]

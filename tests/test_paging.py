@@ -108,3 +108,21 @@ def test_single_request_sends_no_offset():
     s = RangeService(5)
     assert scan(s, mode="single") == [0, 1, 2, 3, 4]
     assert len(s.calls) == 1 and "offset" not in s.calls[0]["params"]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=150, deadline=None)
+@given(total=st.integers(0, 60), cap=st.one_of(st.none(), st.integers(1, 9)),
+       page=st.integers(1, 12), offset=st.integers(0, 20),
+       limit=st.one_of(st.none(), st.integers(0, 40)), lanes=st.integers(1, 5),
+       mode=st.sampled_from(["lanes", "sequential"]), has_more=st.booleans())
+def test_scan_equals_a_slice_of_the_source(total, cap, page, offset, limit, lanes, mode, has_more):
+    # Without has_more a server cap is silent, so short pages must not end the scan.
+    s = RangeService(total, cap=cap, has_more=has_more)
+    got = scan(s, lanes=lanes if mode == "lanes" else 1, mode=mode, page_size=page, offset=offset,
+               limit=limit, short_page_ends=has_more or cap is None)
+    end = total if limit is None else min(total, offset + limit)
+    assert got == list(range(offset, max(offset, end)))
