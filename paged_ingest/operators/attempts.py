@@ -19,8 +19,9 @@ RESPONSE_COLUMNS = ["attempt_id", "request_id", "run_id", "chunk_id", "api_name"
 
 def dedupe_attempts(responses: DataFrame) -> DataFrame:
     """One row per attempt_id. Copies are equal in every column, so any copy
-    serves; the aggregation keeps one per key with a map-side partial step."""
-    return responses.dropDuplicates(["attempt_id"]).select(*RESPONSE_COLUMNS)
+    serves: one shuffle by attempt_id, and the first row of each key is kept
+    (a window group limit, with no aggregation buffer holding bodies)."""
+    return distinct_rows(responses).select(*RESPONSE_COLUMNS)
 
 
 def spread_for_parsing(responses: DataFrame, key: str = "attempt_id") -> DataFrame:

@@ -1,7 +1,8 @@
 """Decoding landed replies as they stream in.
 
-Each micro-batch appends its raw attempts to a landed table, then re-decodes
-only the chunks it touched, from everything landed for them so far, with the
+Each micro-batch appends its raw attempts to a landed table partitioned by a
+bucket of the chunk id, then re-decodes only the chunks it touched, from
+everything landed for them so far (reading only their buckets), with the
 batch decoder (:func:`paged_ingest.operators.pages.complete_chunk_pages`). The
 decoded rows of those chunks are written under the batch's epoch together
 with a version record per chunk; the current table is every chunk's rows of
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 from paged_ingest.operators.attempts import with_bodies
 from paged_ingest.operators.pages import DAILY_SCHEMA, complete_chunk_pages, decoded_rows
 
+# Landed replies are partitioned by chunk bucket so an epoch reads only the
+# buckets of the chunks it touched.
+CHUNK_BUCKETS = 256
+
 
 def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructType, runs: DataFrame,
                         root: str, checkpoint_dir: str, api_name: str = "daily",
@@ -28,16 +33,22 @@ def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
               .parquet(source_dir)
               .filter(F.col("api_name") == api_name))
 
-    landed_schema = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    landed_schema = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType()),
+                                                        T.StructField("epoch", T.LongType())])
+    bucket = F.pmod(F.xxhash64("chunk_id"), F.lit(CHUNK_BUCKETS)).cast("int")
 
     def decode_epoch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
         epoch = F.lit(epoch_id).cast("bigint")
-        (batch.withColumn("epoch", epoch).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{root}/landed"))
+        (batch.withColumn("bucket", bucket).withColumn("epoch", epoch).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "epoch")
+         .parquet(f"{root}/landed"))
         touched = batch.select("chunk_id").distinct()
-        landed = (spark.read.schema(landed_schema).parquet(f"{root}/landed").drop("epoch")
+        # At most CHUNK_BUCKETS small integers: the partitions this epoch must read.
+        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
+        landed = (spark.read.schema(landed_schema).parquet(f"{root}/landed")
+                  .filter(F.col("bucket").isin(buckets)).drop("bucket", "epoch")
                   .join(touched, "chunk_id", "left_semi"))
         pages, _failed = complete_chunk_pages(landed, runs)
         rows = decoded_rows(with_bodies(pages.select("attempt_id", "chunk_id", "first_pos"), landed),
