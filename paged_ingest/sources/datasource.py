@@ -27,7 +27,9 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
@@ -95,13 +97,18 @@ class PagedApiReader(DataSourceReader):
         pager = Pager(transport, opts, lane=partition.lane, lanes=self._lanes())
         names = [f.name for f in self.schema.fields]
         kinds = [spark_kind(f.dataType) for f in self.schema.fields]
-        at_pos = names.index("pos") if "pos" in names else None
+        arrow_schema = to_arrow_schema(self.schema)
         for page in pager.scan():
-            for i, row in enumerate(bind_rows(page, names)):
-                values = [convert_cell(v, k) for v, k in zip(row, kinds)]
-                if at_pos is not None:
-                    values[at_pos] = page.offset + i
-                yield tuple(values)
+            # One Arrow batch per page: cells are converted column by column
+            # and handed to Spark without per-row objects.
+            rows = bind_rows(page, names)
+            columns = {}
+            for j, (name, kind) in enumerate(zip(names, kinds)):
+                if name == "pos":
+                    columns[name] = list(range(page.offset, page.offset + len(rows)))
+                else:
+                    columns[name] = [convert_cell(r[j], kind) for r in rows]
+            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
 
 class PagedApiDataSource(DataSource):
