@@ -26,7 +26,7 @@ def attempt_classes(attempts: DataFrame) -> DataFrame:
     Bodies are parsed where they are read and do not go further."""
     return (with_envelope(attempts)
             .select("attempt_id", "api_name", F.date_trunc("minute", "sent_at").alias("minute"),
-                    "class", "throttled"))
+                    "class", "throttled", "landed_at"))
 
 
 def minute_counts(classes: DataFrame) -> DataFrame:
@@ -43,13 +43,25 @@ def minute_counts(classes: DataFrame) -> DataFrame:
 
 
 def start_request_audit(spark: SparkSession, source_dir: str, schema: T.StructType,
-                        output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1):
+                        output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+                        copies_land_within: str | None = None):
     """Start the audit stream over Parquet files landing in ``source_dir``;
-    runs until the files present are processed (availableNow)."""
+    runs until the files present are processed (availableNow).
+
+    By default every attempt_id stays in the de-duplication state, so a copy
+    is recognised however late it lands. When copies are known to land within
+    a bound (``copies_land_within``, e.g. ``"2 days"`` of landed_at), the state
+    keeps each key only that long."""
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    counts = minute_counts(attempt_classes(stream).dropDuplicates(["attempt_id"]))
+    classes = attempt_classes(stream)
+    if copies_land_within:
+        classes = (attempt_classes(stream.withWatermark("landed_at", copies_land_within))
+                   .dropDuplicatesWithinWatermark(["attempt_id"]))
+    else:
+        classes = classes.dropDuplicates(["attempt_id"])
+    counts = minute_counts(classes)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
