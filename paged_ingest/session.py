@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -76,12 +77,19 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Executors run the paging client and the Arrow functions; they import this
     package by name. The package is zipped once per session into the shared
-    root and added with ``addPyFile``.
+    root and added with ``addPyFile``. That needs a shared root the driver can
+    write as a file system path (local or mounted); with a remote root, install
+    the package on the executors or pass it with ``--py-files`` instead.
     """
     package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
     key = (id(spark.sparkContext), package_dir)
     if key in _SHIPPED:
         return
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        warnings.warn(f"not shipping {package_dir}: {root} is not a file system path; the "
+                      "executors must have the package installed (or get it with --py-files)")
+        return
     parent = os.path.dirname(package_dir)
     name = os.path.basename(package_dir)
     target_dir = _local_dir(scratch_path(spark, "pyfiles"))

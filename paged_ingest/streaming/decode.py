@@ -21,7 +21,7 @@ from paged_ingest.operators.pages import DAILY_SCHEMA, complete_chunk_pages, dec
 
 # Landed replies are partitioned by chunk bucket so an epoch reads only the
 # buckets of the chunks it touched.
-CHUNK_BUCKETS = 256
+CHUNK_BUCKETS = 64
 
 
 def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructType, runs: DataFrame,
