@@ -93,6 +93,10 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
     t_opts = dict(transport_options or {})
     base = dict(options)
     n_lanes = max(1, lanes)
+    if base.get("quota"):
+        # Each lane paces itself to floor(quota / lanes) calls a minute, so
+        # there are never more lanes than calls a minute.
+        n_lanes = min(n_lanes, base["quota"])
 
     def empty():
         return {n: [] for n in names}

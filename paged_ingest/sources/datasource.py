@@ -85,7 +85,11 @@ class PagedApiReader(DataSourceReader):
     def _lanes(self) -> int:
         if self.scan["mode"] != "lanes":
             return 1
-        return max(1, int(self.options.get("lanes", "1")))
+        lanes = max(1, int(self.options.get("lanes", "1")))
+        # Lanes share the quota without talking to each other, so each needs
+        # at least one call a minute of its own: never more lanes than that.
+        quota = self.scan.get("quota")
+        return min(lanes, quota) if quota else lanes
 
     def partitions(self):
         return [LanePartition(i) for i in range(self._lanes())]

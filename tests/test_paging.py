@@ -126,3 +126,13 @@ def test_scan_equals_a_slice_of_the_source(total, cap, page, offset, limit, lane
                limit=limit, short_page_ends=has_more or cap is None)
     end = total if limit is None else min(total, offset + limit)
     assert got == list(range(offset, max(offset, end)))
+
+
+def test_lanes_never_outnumber_the_quota():
+    from paged_ingest.sources.datasource import PagedApiReader
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("value", T.LongType())])
+    r = PagedApiReader(schema, {"api_name": "x", "mode": "lanes", "lanes": "8", "quota": "5"})
+    assert len(r.partitions()) == 5
+    r = PagedApiReader(schema, {"api_name": "x", "mode": "lanes", "lanes": "8"})
+    assert len(r.partitions()) == 8
