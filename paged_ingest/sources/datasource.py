@@ -6,8 +6,9 @@ Options (all strings):
   ``transport_options`` – JSON keyword options for it;
 * ``api_name``, ``fields`` (comma list sent upstream), ``params`` (JSON object
   of request parameters sent as given);
-* ``mode`` – ``lanes`` (parallel fixed-size pages, the default),
-  ``sequential`` or ``single``; ``lanes`` – number of Spark partitions;
+* ``mode`` – ``sequential`` (the default: one page at a time, the offset
+  advancing by the rows received), ``lanes`` (parallel fixed-size pages) or
+  ``single``; ``lanes`` – number of Spark partitions in lanes mode (5);
 * ``page_size``, ``offset``, ``limit``, ``max_pages``, ``retries``,
   ``backoff_base_s``, ``quota`` (calls a minute shared by all lanes),
   ``short_page_ends`` (true/false), ``timeout_s``.
@@ -36,6 +37,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 from paged_ingest.sources.paging import Pager, ScanOptions, bind_rows, convert_cell
 from paged_ingest.sources.transport import load_transport
 
+DEFAULT_LANES = 5
 _INT_OPTIONS = ("page_size", "offset", "limit", "max_pages", "retries", "quota")
 _FLOAT_OPTIONS = ("backoff_base_s", "backoff_cap_s", "jitter", "timeout_s")
 
@@ -43,7 +45,7 @@ _FLOAT_OPTIONS = ("backoff_base_s", "backoff_cap_s", "jitter", "timeout_s")
 def scan_options(options: dict) -> dict:
     """Typed scan options from the string options of a reader."""
     out: dict = {"api_name": options["api_name"], "fields": options.get("fields", "") or "",
-                 "mode": options.get("mode", "lanes"),
+                 "mode": options.get("mode", "sequential"),
                  "params": json.loads(options.get("params", "{}") or "{}")}
     for k in _INT_OPTIONS:
         if options.get(k) not in (None, ""):
@@ -85,7 +87,7 @@ class PagedApiReader(DataSourceReader):
     def _lanes(self) -> int:
         if self.scan["mode"] != "lanes":
             return 1
-        lanes = max(1, int(self.options.get("lanes", "1")))
+        lanes = max(1, int(self.options.get("lanes", str(DEFAULT_LANES))))
         # Lanes share the quota without talking to each other, so each needs
         # at least one call a minute of its own: never more lanes than that.
         quota = self.scan.get("quota")
