@@ -28,17 +28,17 @@ def trailing_minute(calls: DataFrame, key: str = "api_name", ts: str = "sent_at"
     """Add calls_in_window (calls of the same key in (t - 60 s, t], itself
     and ties included) and window_first_us (the earliest call time in it)."""
     t_us = F.unix_micros(F.col(ts))
-    c = calls.withColumn("_t", t_us).withColumn("_bucket", F.floor(F.col("_t") / BUCKET_US))
-    own = c.withColumn("_own", F.lit(True))
-    tail = (c.filter(F.col("_t") - F.col("_bucket") * BUCKET_US >= BUCKET_US - WINDOW_US)
-            .withColumn("_bucket", F.col("_bucket") + 1)
-            .withColumn("_own", F.lit(False)))
-    both = own.unionByName(tail)
+    c = calls.withColumn("_t", t_us).withColumn("_home", F.floor(F.col("_t") / BUCKET_US))
+    # One pass: every call goes to its own bucket, and a call in the last
+    # minute of a bucket also goes to the next one as context.
+    in_tail = F.col("_t") - F.col("_home") * BUCKET_US >= BUCKET_US - WINDOW_US
+    buckets = F.when(in_tail, F.array(F.col("_home"), F.col("_home") + 1)).otherwise(F.array(F.col("_home")))
+    both = c.withColumn("_bucket", F.explode(buckets))
     w = (Window.partitionBy(key, "_bucket").orderBy("_t")
          .rangeBetween(-(WINDOW_US - 1), 0))
     return (both.withColumn("calls_in_window", F.count(F.lit(1)).over(w))
             .withColumn("window_first_us", F.min("_t").over(w))
-            .filter("_own").drop("_own", "_bucket"))
+            .filter(F.col("_bucket") == F.col("_home")).drop("_home", "_bucket"))
 
 
 def quota_window(responses: DataFrame, api_limits: DataFrame) -> DataFrame:
