@@ -119,10 +119,17 @@ def chunk_completion(attempts: DataFrame) -> DataFrame:
         (F.min("_done") == 1).alias("complete"))
 
 
+def shared_facts(responses: DataFrame) -> DataFrame:
+    """Request-partitioned attempt facts for jobs that use them in several
+    branches: parsed once and checkpointed (they are small, and the
+    checkpoint keeps their partitioning), instead of once per branch."""
+    return attempts_by_request(responses).checkpoint()
+
+
 def rows_per_chunk(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Pages and rows that each chunk's latest run delivered, and whether that
     run got a final answer for every request."""
-    a = attempts_by_request(responses)
+    a = shared_facts(responses)
     latest = latest_runs(a, runs)
     a_latest = a.join(latest, ["chunk_id", "run_id"], "left_semi")
     pages = assemble(a_latest).filter(F.col("kept"))
@@ -170,7 +177,7 @@ def complete_chunk_pages(responses: DataFrame, runs: DataFrame) -> tuple[DataFra
     chunk_id, run_id of chunks whose latest run has a request without a final
     answer.
     """
-    a = attempts_by_request(responses)
+    a = shared_facts(responses)
     latest = latest_runs(a, runs)
     a_latest = a.join(latest, ["chunk_id", "run_id"], "left_semi")
     completion = chunk_completion(a_latest)
