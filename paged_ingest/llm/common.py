@@ -14,7 +14,7 @@ from paged_ingest.session import apply_job_conf, scratch_path, ship_package
 
 # Texts are worked on in slices of about this many bytes, which bounds what a
 # Python worker holds beside the Arrow batch itself.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession) -> None:
+    """Make the package importable on executors and keep Arrow batches of texts small."""
     apply_job_conf(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     ship_package(spark)
 
 

@@ -27,6 +27,7 @@ SAMPLE_TEXTS = 500
 # A text is rejected above this multiple of the highest cross-entropy in training.
 REJECT_ABOVE = 1.5
 UNKNOWN = "und"
+WORDS_AT_ONCE = 20_000
 
 
 @dataclass
@@ -40,7 +41,11 @@ class LanguageModels:
     def word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Negative log-likelihood of each word under every language, and the number
         of symbols predicted (0 for words without letters)."""
-        words = letters_only(words)
+        parts = [self._word_costs(letters_only(words.slice(i, WORDS_AT_ONCE)))
+                 for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+        return np.concatenate([c for c, _ in parts]), np.concatenate([n for _, n in parts])
+
+    def _word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, owner, place = marked_letters(words)
         hashes = gram_hashes(codes, ORDER)
         p = np.broadcast_to(self.floor, (len(codes), len(self.languages)))

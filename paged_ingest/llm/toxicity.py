@@ -61,13 +61,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(words: pa.Array, orders: tuple[int, ...] = ORDERS) -> tuple[np.ndarray, np.ndarray]:
     """(word, n-gram hash) of all n-grams inside the words, marks included."""
     codes, owner, place = marked_letters(words)
-    hashes = gram_hashes(codes, max(ORDERS))
-    inside = [place >= n - 1 for n in ORDERS]
+    hashes = gram_hashes(codes, max(orders))
+    inside = [place >= n - 1 for n in orders]
     return (np.concatenate([owner[i] for i in inside]),
-            np.concatenate([hashes[n - 1][i] for n, i in zip(ORDERS, inside, strict=True)]))
+            np.concatenate([hashes[n - 1][i] for n, i in zip(orders, inside, strict=True)]))
 
 
 def _words_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,17 +88,20 @@ def select_grams(words: pa.Array, bad: np.ndarray, good: np.ndarray,
                  n_bad: int, n_good: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams whose rates differ clearly between the classes, and their
     log-count ratios."""
-    word, gram = word_grams(words)
-    pairs = np.unique(np.stack([gram, word.astype(np.uint64)], axis=1), axis=0)
-    keys, of = np.unique(pairs[:, 0], return_inverse=True)
-    word = pairs[:, 1].astype(np.int64)
-    bad, good = np.bincount(of, bad[word]), np.bincount(of, good[word])
-    rate = (bad + good) / (n_bad + n_good)
-    error = np.sqrt(rate * (1 / n_bad + 1 / n_good))
-    apart = np.abs(bad / n_bad - good / n_good) / error
-    ratio = np.log((bad + 1) / (n_bad + 2)) - np.log((good + 1) / (n_good + 2))
-    best = np.argsort(-apart, kind="stable")[:MOST_FEATURES]
-    best = np.sort(best[apart[best] >= SEPARATION])
+    keys, ratios, gaps = [], [], []
+    for order in ORDERS:
+        word, gram = word_grams(words, (order,))
+        grams, of = np.unique(gram, return_inverse=True)
+        seen_bad, seen_good = np.bincount(of, bad[word]), np.bincount(of, good[word])
+        rate = (seen_bad + seen_good) / (n_bad + n_good)
+        apart = np.abs(seen_bad / n_bad - seen_good / n_good) / np.sqrt(rate * (1 / n_bad + 1 / n_good))
+        clear = apart >= SEPARATION
+        keys.append(grams[clear])
+        gaps.append(apart[clear])
+        ratios.append(np.log((seen_bad[clear] + 1) / (n_bad + 2)) - np.log((seen_good[clear] + 1) / (n_good + 2)))
+    keys, ratio = np.concatenate(keys), np.concatenate(ratios)
+    best = np.argsort(-np.concatenate(gaps), kind="stable")[:MOST_FEATURES]
+    best = best[np.argsort(keys[best])]
     return keys[best], ratio[best]
 
 
