@@ -7,9 +7,10 @@ Comparing every window would shuffle the corpus several times over, so recompres
 first. In each round, runs of two equal symbols and pairs of a left and a right symbol get
 one new symbol, named by a hash of what it stands for. The name is the same wherever the
 words are, in any task, and so are the cuts between symbols, save near the ends of a
-repeat. Each window is represented by the cut with the smallest symbol in its middle. Only
-windows whose representative, with the words around it, occurs more than once are
-compared word by word (by a 96-bit hash).
+repeat. Each window is represented by the cut with the smallest symbol in its middle, and
+consecutive windows with one representative form a unit. Units that are equal as a whole are
+settled at once. Single windows are compared (by a 96-bit hash) only in units that share
+the words around their cut with a different unit, as at the ends of a repeat.
 """
 
 from __future__ import annotations
@@ -91,34 +92,46 @@ def representatives(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, n
     return around[cut[new] - REACH], windows[new], windows[np.append(new[1:], len(windows)) - 1]
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its windows (``low`` to ``high``) whose representative isn't unique."""
+def later_of_equals(docs: np.ndarray, at: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which rows have a row with equal keys at an earlier (document, position)."""
+    order = np.lexsort((at, docs, *keys))
+    fresh = np.ones(len(at), bool)
+    fresh[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
+    first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+    later = np.empty(len(at), bool)
+    later[order] = (docs[order] != docs[first]) | (at[order] != at[first])
+    return later
+
+
+def _units(docs: DataFrame) -> DataFrame:
+    """Units of windows (``low`` to ``high``) that have an equal unit earlier (``later``), or
+    that must be compared window by window."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, texts in text_slices(batch["text"]):
                 words, rows = split_words(texts)
+                hashes = word_hashes(words)
                 starts = np.searchsorted(rows, np.arange(len(texts)))
-                keys, low, high = representatives(word_hashes(words), rows)
-                order = np.argsort(keys, kind="stable")
-                same = np.append(False, np.diff(keys[order]) == 0)
-                shared = np.zeros(len(keys), bool)
-                shared[order] = same | np.append(same[1:], False)
-                again = np.zeros(len(keys), bool)
-                again[order] = same
-                doc = rows[low]
+                keys, low, high = representatives(hashes, rows)
+                whole = rolling(hashes, WINDOW)
+                unit = (mix(whole[low] * _MANY + whole[high]) >> np.uint64(32)).astype(np.uint32)
+                doc = ids[first + rows[low]]
+                low, high = low - starts[rows[low]], high - starts[rows[low]]
                 yield pa.RecordBatch.from_pydict({
-                    "key": keys.view(np.int64), "doc_id": ids[first + doc],
-                    "low": (low - starts[doc]).astype(np.int32),
-                    "high": (high - starts[doc]).astype(np.int32), "shared": shared, "again": again})
+                    "key": keys.view(np.int64), "unit": unit.view(np.int32), "doc_id": doc,
+                    "low": low.astype(np.int32), "high": high.astype(np.int32),
+                    "later": later_of_equals(doc, low, unit, keys)})
 
     seen = stored(docs.mapInArrow(
-        work, "key bigint, doc_id bigint, low int, high int, shared boolean, again boolean"), "window_cuts")
-    # Repeats inside a slice are known already; one row of each goes on, so a
-    # frequent passage has no more rows here than there are slices.
-    others = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    met = seen.where("not again").withColumn("_n", others).where("_n > 1 or shared")
-    return met.select("doc_id", "low", "high").union(seen.where("again").select("doc_id", "low", "high"))
+        work, "key bigint, unit int, doc_id bigint, low int, high int, later boolean"), "window_units")
+    # Later units of a slice are settled; the first of each goes on.
+    around, order = Window.partitionBy("key"), Window.partitionBy("key", "unit").orderBy("doc_id", "low")
+    judged = (seen.where("not later").drop("later")
+              .withColumn("_mixed", F.min("unit").over(around) != F.max("unit").over(around))
+              .withColumn("later", F.rank().over(order) > 1).where("_mixed or later"))
+    names = ["doc_id", "low", "high", "later"]
+    return stored(judged.select(names), "judged_units").union(seen.where("later").select(names))
 
 
 def _id_bit(ids: np.ndarray) -> np.ndarray:
@@ -161,12 +174,11 @@ def _later_windows(docs: DataFrame) -> DataFrame:
                 doc = np.repeat(doc, many)
                 where = starts[doc] + at
                 one, two = rolling(hashes, WINDOW)[where], rolling(hashes, WINDOW, np.uint64(0xA0761D6478BD642F))[where]
-                order = np.lexsort((at, ids[first + doc], two, one))
-                one, two, at, doc = one[order], two[order], at[order], ids[first + doc][order]
-                same = np.append(False, (np.diff(one) == 0) & (np.diff(two) == 0))[:len(one)]
+                doc = ids[first + doc]
                 yield pa.RecordBatch.from_pydict({
                     "one": one.view(np.int64), "two": (two >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                    "doc_id": doc, "at": at.astype(np.int32), "later": same})
+                    "doc_id": doc, "at": at.astype(np.int32),
+                    "later": later_of_equals(doc, at, two, one)})
 
     seen = stored(docs.mapInArrow(work, "one bigint, two int, doc_id bigint, at int, later boolean"), "windows")
     order = Window.partitionBy("one", "two").orderBy("doc_id", "at")
@@ -175,73 +187,52 @@ def _later_windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts with the windows to remove from them: (documents that may lose words,
-    with their ``doc_id``, ``text`` and sorted window starts ``at``; the other documents)."""
-    texts = docs.select("doc_id", "text")
-    digest = F.unhex(F.md5("text"))
-    whole = (texts.where("text is not null").groupBy(digest.alias("_digest"))
-             .agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
-    whole = stored(whole.select("_digest", "_first"), "copied_texts")
-    spans = stored(_candidates(texts).groupBy("doc_id").agg(
-        F.collect_list(F.struct("low", "high")).alias("spans")), "window_spans")
-    some, _ = _split_by_id(texts, spans.select("doc_id"))
-    checked = some.join(spans, "doc_id")
-    # A copy of a whole text repeats all its windows; only its first holder is compared.
-    copies = checked.withColumn("_digest", digest).join(whole, "_digest", "left")
-    copies = stored(copies.withColumn("copy", F.coalesce(F.col("_first") < F.col("doc_id"), F.lit(False)))
-                    .select("doc_id", F.when(~F.col("copy"), F.col("text")).alias("text"),
-                            F.when(~F.col("copy"), F.col("spans")).alias("spans"), "copy"), "window_texts")
-    later = _later_windows(copies.where("not copy")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("at")).alias("at"))
-    removed = stored(later.withColumn("copy", F.lit(False)).union(
-        copies.where("copy").select("doc_id", F.array().cast("array<int>").alias("at"), "copy").distinct()),
-        "repeated_windows")
-    touched, clean = _split_by_id(docs, removed.select("doc_id"))
-    return touched.join(removed, "doc_id", "left"), clean
-
-
-def _kept(n: int, starts, copy: bool) -> np.ndarray:
+    """(documents that may lose words, with their repeated windows as an array ``spans`` of
+    ``low`` and ``high``; the other documents)."""
+    texts, span = docs.select("doc_id", "text"), F.collect_list(F.struct("low", "high")).alias("spans")
+    units = _units(texts)
+    unsure = stored(units.where("not later").groupBy("doc_id").agg(span), "unsure_windows")
+    some, _ = _split_by_id(texts, unsure.select("doc_id"))
+    single = _later_windows(some.join(unsure, "doc_id")).select("doc_id", F.col("at").alias("low"), F.col("at").alias("high"))
+    repeats = stored(units.where("later").select("doc_id", "low", "high").union(single)
+                     .groupBy("doc_id").agg(span), "repeated_windows")
+    touched, clean = _split_by_id(docs, repeats.select("doc_id"))
+    return touched.join(repeats, "doc_id", "left"), clean
+
+
+def _kept(n: int, spans: pa.Scalar) -> np.ndarray:
     """Which of a text's n words stay."""
-    keep = np.ones(n, bool)
-    if copy and n >= WINDOW:
-        keep[:] = False
-    elif starts is not None and len(starts):
-        change = np.zeros(n + 1, np.int64)
-        np.add.at(change, np.asarray(starts), 1)
-        np.add.at(change, np.asarray(starts) + WINDOW, -1)
-        keep = np.cumsum(change)[:n] == 0
-    return keep
+    if not spans.is_valid:
+        return np.ones(n, bool)
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, spans.values.field("low").to_numpy(), 1)
+    np.add.at(change, spans.values.field("high").to_numpy() + WINDOW, -1)
+    return np.cumsum(change)[:n] == 0
 
 
-def _digests(text: pa.Array, at: pa.Array, copy: pa.Array) -> pa.Array:
+def _digests(text: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for t, starts, c in zip(text.cast(pa.binary()).to_pylist(), at, copy.to_pylist(), strict=True):
+    for t, found in zip(text.cast(pa.binary()).to_pylist(), spans, strict=True):
         words = (t or b"").split()
-        keep = _kept(len(words), starts.values.to_numpy() if starts.is_valid else None, bool(c))
-        kept = words if keep.all() else [w for w, k in zip(words, keep, strict=True) if k]
+        kept = words if not found.is_valid else [w for w, k in zip(words, _kept(len(words), found), strict=True) if k]
         rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
     names = ["n_words", "n_removed", "kept_sha256"]
     return pa.array([dict(zip(names, r, strict=True)) for r in rows], pa.struct(
         [("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
 
 
-def _cut(text: pa.Array, at: pa.Array, copy: pa.Array) -> pa.Array:
+def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for t, starts, c in zip(text.to_pylist(), at, copy.to_pylist(), strict=True):
-        if t is not None and (c or starts.is_valid):
+    for t, found in zip(text.to_pylist(), spans, strict=True):
+        if t is not None and found.is_valid:
             words = list(_WORD.finditer(t))
-            keep = _kept(len(words), starts.values.to_numpy() if starts.is_valid else None, bool(c))
             ends = [w.start() for w in words[1:]] + [len(t)]
-            if not keep.all():
-                t = "".join(t[w.start():e] for w, e, k in zip(words, ends, keep, strict=True) if k)
+            keep = _kept(len(words), found)
+            t = "".join(t[w.start():e] for w, e, k in zip(words, ends, keep, strict=True) if k)
         out.append(t)
     return pa.array(out, pa.string())
 
 
-def _with_marks(clean: DataFrame) -> DataFrame:
-    return clean.withColumns({"at": F.lit(None).cast("array<int>"), "copy": F.lit(False)})
-
-
 def removal_digest(docs: DataFrame) -> DataFrame:
     """Per document how many words it has and loses, and the SHA-256 of the kept words.
 
@@ -251,15 +242,15 @@ def removal_digest(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     touched, clean = repeated_words(docs)
-    both = touched.unionByName(_with_marks(clean))
-    return both.withColumn("_told", F.arrow_udf(_digests, DIGEST)("text", "at", "copy")).select("doc_id", "_told.*")
+    both = touched.unionByName(clean, allowMissingColumns=True)
+    return both.withColumn("_told", F.arrow_udf(_digests, DIGEST)("text", "spans")).select("doc_id", "_told.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The same documents with repeated words cut from ``text`` and ``n_chars`` renewed;
     documents that have no word left are dropped, and white space beside kept words stays."""
     touched, clean = repeated_words(docs)
-    cut = touched.withColumn("text", F.arrow_udf(_cut, "string")("text", "at", "copy")).withColumn(
+    cut = touched.withColumn("text", F.arrow_udf(_cut, "string")("text", "spans")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where("text is null or text <> ''").select(*docs.columns).union(clean.select(*docs.columns))
 
