@@ -74,9 +74,9 @@ def likeness(a: Column, b: Column) -> Column:
     return _let(hashes(a), lambda x: _let(hashes(b), lambda y: share(x, y)))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of the columns of the next document in descending
-    ``doc_id``; the first follows the last.
+def with_next(docs: DataFrame, own: Column) -> DataFrame:
+    """Add ``own``, computed from each document's ``text``, and ``next_text`` and ``next_own``
+    of the next document in descending ``doc_id``; the first follows the last.
 
     Ids are cut into ranges at quantiles, one per shuffle partition. Each range also gets
     the highest document of the range below, so neighbours meet inside ranges and whole
@@ -90,15 +90,15 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     tops = [(r["part"], r["top"]) for r in docs.groupBy(number.alias("part")).agg(
         F.max("doc_id").alias("top")).orderBy("part").collect()]
     above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
-    first = tops[-1][1] if tops else None
     placed = docs.withColumns({"_part": number, "_guest": F.lit(False), "_order": F.col("doc_id")})
     if not tops:
-        return placed.withColumn("next", F.struct(*columns)).drop("_part", "_guest", "_order")
+        return placed.select(*docs.columns, own.alias("own"), F.col("text").alias("next_text"), own.alias("next_own"))
     home = F.create_map(*[F.lit(x) for pair in above.items() for x in pair])
     guests = docs.where(F.col("doc_id").isin(list(above))).withColumns({
         "_part": F.element_at(home, F.col("doc_id")), "_guest": F.lit(True), "_order": F.lit(None).cast("bigint")})
     order = Window.partitionBy("_part").orderBy(F.desc_nulls_last("_order"))
-    return (placed.union(guests).withColumn("next", F.lead(F.struct(*columns)).over(order))
+    return (placed.union(guests).withColumn("next_text", F.lead("text").over(order)).withColumn("own", own)
+            .withColumn("next_own", F.lead("own").over(order))
             .where("not _guest").drop("_part", "_guest", "_order"))
 
 
@@ -110,12 +110,12 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    marked = with_next(texts.withColumn("own", fingerprint(F.col("text"))), ["text", "own"])
+    marked = with_next(texts, fingerprint(F.col("text")))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - third),
-                      F.substring(F.col("next.text"), F.lit(1), third))
+                      F.substring(F.col("next_text"), F.lit(1), third))
     return (marked.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"),
-                          "own", F.col("next.own").alias("following"))
+                          "own", F.col("next_own").alias("following"))
             .withColumn("changed", fingerprint(F.col("edited")))
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
