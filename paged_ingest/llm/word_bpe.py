@@ -24,7 +24,7 @@ from paged_ingest.llm.common import read_table, text_slices
 from paged_ingest.llm.letters import find
 
 WORD_END = "</w>"
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 800_000
 # These count as white space in Python's str.split, but not in the tokenizer.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -41,7 +41,9 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.rank = {tuple(m): i for i, m in enumerate(spec["model"]["merges"])}
-        self.longest = max(map(len, self.vocab))
+        self.reach: dict[str, int] = {}             # longest entry by its first two characters
+        for token in self.vocab:
+            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.marks = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.letter = {b: c for c, b in byte_alphabet().items()}
@@ -51,20 +53,17 @@ class WordBpe:
         self.words: dict[str, bytes] = {}
 
     def merge(self, parts: list[str]) -> list[str]:
-        """Apply merges in order of rank until none is left."""
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda p: self.rank.get(p, len(self.rank)))
-            if best not in self.rank:
-                break
-            out, i = [], 0
-            while i < len(parts):
-                if i + 1 < len(parts) and (parts[i], parts[i + 1]) == best:
-                    out.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+        """Apply merges in order of rank, leftmost first, until none is left."""
+        rank, none = self.rank.get, len(self.rank)
+        ranks = [rank(p, none) for p in zip(parts, parts[1:])]
+        while ranks and (low := min(ranks)) < none:
+            i = ranks.index(low)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
         return parts
 
     def symbols(self, word: str) -> list[str]:
@@ -76,9 +75,9 @@ class WordBpe:
     def guess(self, word: str) -> list[int]:
         """Longest vocabulary entries from the left; ``word`` includes its end mark."""
         out, at, size = [], 0, len(word)
-        vocab, longest = self.vocab, self.longest
+        vocab, reach = self.vocab, self.reach
         while at < size:
-            stop = min(size, at + longest)
+            stop = min(size, at + reach.get(word[at:at + 2], 1))
             while stop > at:
                 token = vocab.get(word[at:stop])
                 if token is not None and (stop == size or stop < size - len(WORD_END)):
