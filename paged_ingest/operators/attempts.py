@@ -24,21 +24,10 @@ def dedupe_attempts(responses: DataFrame) -> DataFrame:
     return distinct_rows(responses).select(*RESPONSE_COLUMNS)
 
 
-def spread_for_parsing(responses: DataFrame, key: str = "attempt_id") -> DataFrame:
-    """Parsing replies is CPU work done where rows are read. When the scan
-    yields fewer tasks than the cluster has cores (a few large files), the
-    rows are first hash-partitioned by ``key``; later de-duplication and
-    aggregation keyed by it then need no further shuffle. A log stored in
-    many files is parsed in place."""
-    if responses.isStreaming:
-        return responses
-    try:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        narrow = responses.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without access to the underlying RDDs parse in place.
-        return responses
-    return responses.repartition(cores, key) if narrow else responses
+def distinct_attempts(responses: DataFrame, *columns: str) -> DataFrame:
+    """One row per attempt with the named columns only. Copies of an attempt are
+    equal, so other columns, reply bodies above all, are never read."""
+    return responses.select("attempt_id", *columns).distinct()
 
 
 FACT_COLUMNS = ["attempt_id", "request_id", "run_id", "chunk_id", "api_name", "lane", "req_offset",
@@ -56,8 +45,7 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
     hash-partitioned by that column first, and the de-duplication (and any
     later aggregate or window keyed by it) runs inside that partitioning.
     """
-    source = spread_for_parsing(responses, by or "attempt_id")
-    e = with_envelope(source)
+    e = with_envelope(responses)
     ok = F.col("class") == OK
     facts = e.select(
         *FACT_COLUMNS, "code", "msg", "class", "throttled", "n_items", "has_more", "has_more_kind",
@@ -65,7 +53,7 @@ def attempt_facts(responses: DataFrame, by: str | None = None) -> DataFrame:
         F.col("body").isNull().alias("no_body"),
         (F.col("body").isNotNull() & F.col("_v").isNull()).alias("not_json"),
         F.char_length("body").cast("bigint").alias("body_chars"))
-    if by and source is responses:
+    if by:
         facts = facts.repartition(by)
     return facts.dropDuplicates()
 
@@ -163,7 +151,7 @@ def infer_endpoint_schema(responses: DataFrame) -> DataFrame:
     type counts; copies collapse, and the final aggregation is a partial-then-
     final group by (api_name, field).
     """
-    e = with_envelope(spread_for_parsing(responses)).filter(F.col("class") == OK)
+    e = with_envelope(responses).filter(F.col("class") == OK)
     items = F.coalesce(F.try_variant_get("_v", "$.data.items", "array<variant>"),
                        F.array().cast("array<variant>"))
     # One pass over the items: each becomes the array of its cells' types.
@@ -228,7 +216,7 @@ def distinct_codes_approx(responses: DataFrame, field: str = "ts_code") -> DataF
     gives the count. Its cost is bounded by the number of distinct codes, not
     of cells, and its answer is exact, which is within any error bound.
     """
-    e = with_envelope(spread_for_parsing(responses)).filter(F.col("class") == OK)
+    e = with_envelope(responses).filter(F.col("class") == OK)
     p = e.select("api_name", "attempt_id", page_text(F.col("body")).alias("_p"))
     pos = F.array_position(F.col("_p.data.fields"), field) - 1
     per_page = p.select("api_name", "attempt_id",

@@ -128,9 +128,11 @@ def union_batches(batches: list[DataFrame], columns: list[str] | None = None) ->
 
 
 def count_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Rows per non-null key, plus a total row whose key is null (a rollup)."""
-    return (df.filter(F.col(key).isNotNull()).rollup(key)
-            .agg(F.count(F.lit(1)).alias("n")))
+    """Rows per non-null key, plus a total row whose key is null (0 for an empty
+    table). The total adds up the counts, not the rows."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return counts.union(total.select(F.lit(None).cast(df.schema[key].dataType), "n"))
 
 
 def fetch_by_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paged_ingest.functions.envelope import END_OF_RANGE, FATAL, OK, RETRYABLE
-from paged_ingest.operators.attempts import classified_attempts
+from paged_ingest.operators.attempts import classified_attempts, distinct_attempts
 
 LATE_AFTER_S = 3600
 
@@ -25,7 +25,7 @@ def latency_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and tail reply times per endpoint over attempts that got a
     reply. Quantiles come from a mergeable sketch whose rank error is at most
     n / accuracy."""
-    a = classified_attempts(responses).filter(F.col("http_status").isNotNull())
+    a = distinct_attempts(responses, "api_name", "http_status", "elapsed_ms").where("http_status is not null")
     q = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], accuracy)
     return (a.groupBy("api_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("api_name", "n", F.col("_q")[0].cast("int").alias("p50"),
@@ -51,7 +51,7 @@ def endpoint_daily_health(responses: DataFrame) -> DataFrame:
 
 def late_landings(responses: DataFrame) -> DataFrame:
     """How long after the reply arrived it was landed, per endpoint and day."""
-    a = classified_attempts(responses)
+    a = distinct_attempts(responses, "api_name", "sent_at", "elapsed_ms", "landed_at")
     delay = _seconds_between(_reply_end_us(), F.unix_micros("landed_at"))
     a = a.select("api_name", F.to_date("sent_at").alias("day"), delay.alias("_d"))
     return (a.groupBy("api_name", "day").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paged_ingest.functions.envelope import OK, THROTTLE_TEXT
-from paged_ingest.operators.attempts import classified_attempts
+from paged_ingest.operators.attempts import classified_attempts, distinct_attempts
 from paged_ingest.operators.limits import latest_limits
 
 WINDOW_US = 60_000_000          # the quota window: one minute
@@ -44,7 +44,7 @@ def trailing_minute(calls: DataFrame, key: str = "api_name", ts: str = "sent_at"
 def quota_window(responses: DataFrame, api_limits: DataFrame) -> DataFrame:
     """For every call: the endpoint's calls in the trailing minute against its
     stored quota, and the wait an overrun needed."""
-    calls = classified_attempts(responses).select("attempt_id", "api_name", "sent_at")
+    calls = distinct_attempts(responses, "api_name", "sent_at")
     quota = latest_limits(api_limits).select("api_name", F.col("rate_limit").alias("quota"))
     counted = trailing_minute(calls).join(quota, "api_name", "left")
     over = F.coalesce((F.col("quota") > 0) & (F.col("calls_in_window") > F.col("quota")), F.lit(False))

@@ -16,7 +16,7 @@ BOM = "\ufeff"
 # spaces inside values are kept as they are.
 CSV_EXPORT_OPTIONS = {"header": "true", "nullValue": "",
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                      "encoding": "UTF-8"}
+                      "encoding": "UTF-8", "escape": '"', "multiLine": "true"}
 
 
 def export_csv_bom(df: DataFrame, folder: str) -> DataFrame:

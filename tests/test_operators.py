@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paged_ingest.functions.params import overlay
-from paged_ingest.operators import attempts, chunks, encode, frames, pages, quota
+from paged_ingest.operators import attempts, chunks, encode, frames, metrics, pages, quota
+from paged_ingest.plans import export
 from paged_ingest.plans.download import download_chunks, read_landed
 from paged_ingest.session import scratch_path
 from paged_ingest.sources.chunk_scan import scan_chunks, scan_parts
@@ -248,3 +249,29 @@ def test_tolerant_download_then_rerun_fetches_only_the_failed_chunk(spark):
     second = download_chunks(spark, c, transport_options={"total_rows": 5}, **opts)
     assert sorted((r.chunk_index, r.status, r.n_rows) for r in second.collect()) == [(0, "skipped", 5), (1, "written", 5)]
     assert sorted(r.value for r in read_landed(spark, out, SCHEMA, "csv").collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_jobs_without_reply_facts_do_not_read_bodies(spark, data_dir):
+    responses = spark.read.parquet(f"{data_dir}/sf0.001/responses.parquet")
+    limits = spark.read.parquet(f"{data_dir}/sf0.001/api_limits.parquet")
+    for job in (quota.quota_window(responses, limits), quota.quota_overruns(responses, limits),
+                metrics.latency_quantiles(responses), metrics.late_landings(responses)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert "body" not in plan
+
+
+def test_count_of_an_empty_table_has_a_total(spark):
+    table = spark.createDataFrame([], "ts_code string")
+    assert [tuple(r) for r in frames.count_by_key(table, "ts_code").collect()] == [(None, 0)]
+
+
+def test_csv_export_keeps_line_breaks_and_quotes(spark, tmp_path):
+    rows = [("a\nb", 'say "x"'), ("back\\slash", ""), (None, "c,d")]   # made up for the test
+    table = spark.createDataFrame(rows, "one string, two string")
+    folder = str(tmp_path / "export")
+    export.export_csv_bom(table, folder)
+    back = export.read_csv_export(spark, folder, ["one", "two"])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    with open(export.exported_file(folder), encoding="utf-8-sig") as f:
+        text = f.read()
+    assert text.count("one,two") == 1 and '"say ""x"""' in text
