@@ -14,7 +14,7 @@ from array import array
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 _ODD_SPACES = re.compile(r"\s\s|^\s|\s$")
 _PIECES = re.compile(r"(?<=\S)(?= \S)")
 
@@ -75,7 +75,8 @@ _LOADED: dict[int, ByteTokens] = {}
 
 
 def loaded(definition: str) -> ByteTokens:
-    """One instance per worker process, so its cache lasts over tasks."""
+    """One instance per worker process, so the vocabulary is read once. Tasks clear the
+    cache of pieces when they end."""
     key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()

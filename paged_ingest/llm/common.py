@@ -41,9 +41,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers live on after a task, and
+    what they keep is missing for the next ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column of texts into consecutive slices of bounded size (a longer
-    text is a slice of its own), each with the row it starts at. Nulls become ''."""
+    text is a slice of its own), each with the row it starts at. Nulls become ''.
+    Memory that the work on the slices left behind is released at the end."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -54,6 +62,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

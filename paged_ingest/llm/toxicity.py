@@ -42,7 +42,8 @@ class ToxicityModel:
         word, at = word[at < len(self.grams)], at[at < len(self.grams)]
         order = np.argsort(word, kind="stable")
         word, at = word[order], at[order]
-        codes = coded.indices.to_numpy(zero_copy_only=False)
+        pairs = np.unique(rows * np.int64(len(coded.dictionary) + 1) + coded.indices.to_numpy(zero_copy_only=False))
+        rows, codes = np.divmod(pairs, len(coded.dictionary) + 1)
         low, high = np.searchsorted(word, codes), np.searchsorted(word, codes, side="right")
         many = high - low
         has = np.flatnonzero(many)
