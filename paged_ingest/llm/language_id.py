@@ -28,6 +28,8 @@ SAMPLE_TEXTS = 500
 REJECT_ABOVE = 1.5
 UNKNOWN = "und"
 WORDS_AT_ONCE = 20_000
+# Words are counted in slices of about this many bytes of text.
+COUNTED_BYTES = 1_000_000
 
 
 @dataclass
@@ -123,7 +125,7 @@ def _sample(texts: DataFrame) -> DataFrame:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch["text"]):
+        for first, texts in text_slices(batch["text"], COUNTED_BYTES):
             words, rows = split_words(texts)
             langs = batch["lang"].slice(first, len(texts)).take(pa.array(rows))
             table = pa.table({"lang": langs, "word": letters_only(words)}).group_by(

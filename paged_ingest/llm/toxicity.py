@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paged_ingest.llm.common import read_table, split_words, text_slices
-from paged_ingest.llm.language_id import held_out
+from paged_ingest.llm.language_id import COUNTED_BYTES, WORDS_AT_ONCE, held_out
 from paged_ingest.llm.letters import find, gram_hashes, letters_only, marked_letters
 
 ORDERS = (3, 4, 5, 6, 7)
@@ -37,9 +37,12 @@ class ToxicityModel:
         """(text, feature) pairs, each once."""
         words, rows = split_words(texts)
         coded = words.dictionary_encode()
-        word, gram = word_grams(letters_only(coded.dictionary))
-        at = find(self.grams, gram)
-        word, at = word[at < len(self.grams)], at[at < len(self.grams)]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for i in range(0, len(coded.dictionary), WORDS_AT_ONCE):
+            word, gram = word_grams(letters_only(coded.dictionary.slice(i, WORDS_AT_ONCE)))
+            at = find(self.grams, gram)
+            found.append((word[at < len(self.grams)] + i, at[at < len(self.grams)]))
+        word, at = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(word, kind="stable")
         word, at = word[order], at[order]
         pairs = np.unique(rows * np.int64(len(coded.dictionary) + 1) + coded.indices.to_numpy(zero_copy_only=False))
@@ -74,7 +77,7 @@ def word_grams(words: pa.Array, orders: tuple[int, ...] = ORDERS) -> tuple[np.nd
 def _words_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of every text, counted by class."""
     for batch in batches:
-        for first, texts in text_slices(batch["text"]):
+        for first, texts in text_slices(batch["text"], COUNTED_BYTES):
             words, rows = split_words(texts)
             pairs = pa.table({"row": rows, "word": letters_only(words)}).group_by(["row", "word"]).aggregate([])
             toxic = batch["toxic"].slice(first, len(texts)).to_numpy(zero_copy_only=False)
