@@ -42,8 +42,14 @@ PAGE_TEXT_SCHEMA = ("data struct<fields: array<string>, "
 
 
 def parse_variant(body: Column) -> Column:
-    """The body as a variant, null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a variant, null when it is not valid JSON.
+
+    The parser stops after the first value, so the body is read as the first of two
+    array elements: any text after its value then breaks the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def envelope_columns(v: Column) -> dict[str, Column]:

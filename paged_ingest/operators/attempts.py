@@ -222,9 +222,9 @@ def distinct_codes_approx(responses: DataFrame, field: str = "ts_code") -> DataF
     per_page = p.select("api_name", "attempt_id",
                         F.transform(F.col("_p.data.items"), lambda it: F.get(it, pos)).alias("_codes")
                         ).dropDuplicates(["attempt_id"])
-    codes = (per_page.select("api_name", F.explode("_codes").alias("code"))
-             .filter(F.col("code").isNotNull()))
-    pairs = codes.groupBy("api_name", "code").agg(F.count(F.lit(1)).alias("_n"))
+    # Endpoints whose pages hold no code keep a null, which counts as 0.
+    codes = per_page.select("api_name", F.explode_outer("_codes").alias("code"))
+    pairs = codes.groupBy("api_name", "code").agg(F.count("code").alias("_n"))
     return pairs.groupBy("api_name").agg(
         F.sum("_n").cast("bigint").alias("n_cells"),
-        F.count(F.lit(1)).cast("bigint").alias("approx_codes"))
+        F.count("code").cast("bigint").alias("approx_codes"))

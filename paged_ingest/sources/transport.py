@@ -11,8 +11,8 @@ from __future__ import annotations
 import importlib
 import json
 import os
-import urllib.error
 import urllib.request
+from http.client import HTTPException
 
 from paged_ingest.sources.paging import TransportError
 
@@ -44,7 +44,7 @@ class HttpTransport:
         try:
             with opener.open(req, timeout=timeout) as resp:
                 return resp.read()
-        except (urllib.error.URLError, TimeoutError, ConnectionError, OSError) as e:
+        except (OSError, HTTPException) as e:  # a reply cut off midway is the latter
             raise TransportError(str(e)) from None
 
 

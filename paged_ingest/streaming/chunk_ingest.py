@@ -22,12 +22,12 @@ CHUNK_FILE_SCHEMA = T.StructType([
 
 
 def start_chunk_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, **download_options):
+                       max_files_per_trigger: int | None = None, **download_options):
     """Start landing chunk definitions (Parquet files of chunk_index, params)
     from ``source_dir``; ``download_options`` are those of
     :func:`paged_ingest.plans.download.download_chunks`."""
     stream = (spark.readStream.schema(CHUNK_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
 
     def land(batch: DataFrame, epoch_id: int) -> None:

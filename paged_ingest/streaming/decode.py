@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from paged_ingest.operators.attempts import with_bodies
 from paged_ingest.operators.pages import DAILY_SCHEMA, complete_chunk_pages, decoded_rows
@@ -26,10 +27,10 @@ CHUNK_BUCKETS = 64
 
 def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructType, runs: DataFrame,
                         root: str, checkpoint_dir: str, api_name: str = "daily",
-                        data_schema: T.StructType = DAILY_SCHEMA, max_files_per_trigger: int = 1):
+                        data_schema: T.StructType = DAILY_SCHEMA, max_files_per_trigger: int | None = None):
     """Start the decoding stream over Parquet files landing in ``source_dir``."""
     stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir)
               .filter(F.col("api_name") == api_name))
 
@@ -63,8 +64,13 @@ def start_decode_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
 
 
 def read_decoded(spark: SparkSession, root: str, data_schema: T.StructType = DAILY_SCHEMA) -> DataFrame:
-    """Current decoded rows: each chunk's rows from its latest version."""
-    versions = spark.read.parquet(f"{root}/versions")
+    """Current decoded rows: each chunk's rows from its latest version; none before the
+    first reply has arrived."""
+    try:
+        versions = spark.read.parquet(f"{root}/versions")
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType([
+            T.StructField("chunk_id", T.LongType()), T.StructField("pos", T.LongType()), *data_schema.fields]))
     latest = versions.groupBy("chunk_id").agg(F.max("epoch").alias("epoch"))
     rows = spark.read.parquet(f"{root}/rows")
     return (rows.join(latest, ["chunk_id", "epoch"], "left_semi")

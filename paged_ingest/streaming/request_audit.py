@@ -43,7 +43,7 @@ def minute_counts(classes: DataFrame) -> DataFrame:
 
 
 def start_request_audit(spark: SparkSession, source_dir: str, schema: T.StructType,
-                        output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+                        output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
                         copies_land_within: str | None = None):
     """Start the audit stream over Parquet files landing in ``source_dir``;
     runs until the files present are processed (availableNow).
@@ -53,7 +53,7 @@ def start_request_audit(spark: SparkSession, source_dir: str, schema: T.StructTy
     a bound (``copies_land_within``, e.g. ``"2 days"`` of landed_at), the state
     keeps each key only that long."""
     stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
     classes = attempt_classes(stream)
     if copies_land_within:

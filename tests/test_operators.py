@@ -275,3 +275,28 @@ def test_csv_export_keeps_line_breaks_and_quotes(spark, tmp_path):
     with open(export.exported_file(folder), encoding="utf-8-sig") as f:
         text = f.read()
     assert text.count("one,two") == 1 and '"say ""x"""' in text
+
+
+def test_text_after_the_json_value_makes_a_body_unreadable(spark):
+    rows = [{"body": ok_body(1)}, {"body": ok_body(1) + " \n"}, {"body": ok_body(1) + " <html>"},
+            {"body": ok_body(1) + "," + ok_body(1)}, {"body": ""}]
+    got = attempts.classify_responses(responses(spark, rows)).collect()
+    assert [r["class"] for r in sorted(got, key=lambda r: r.attempt_id)] == ["ok"] * 2 + ["retryable"] * 3
+
+
+def test_endpoints_without_codes_count_zero(spark):
+    rows = [{"body": ok_body(3)}, {"api_name": "y", "body": ok_body(2, fields=("other",))},
+            {"api_name": "z", "body": ok_body(0)}]
+    got = attempts.distinct_codes_approx(responses(spark, rows)).collect()
+    assert {tuple(r) for r in got} == {("x", 3, 3), ("y", 0, 0), ("z", 0, 0)}
+
+
+def test_equal_chunks_and_long_parameter_lists_land(spark):
+    codes = ",".join(f"{i:06d}.SZ" for i in range(500))
+    c = spark.createDataFrame([(0, {"p": codes}), (1, {"p": codes})], "chunk_index long, params map<string,string>")
+    out = scratch_path(spark, "test-long-keys")
+    got = download_chunks(spark, c, api_name="fake", fields="value", data_schema=SCHEMA, transport=SERVICE,
+                          transport_options={"total_rows": 3}, output_dir=out, file_format="parquet",
+                          scan_options={"page_size": 2, "retries": 0}).collect()
+    assert sorted((r.chunk_index, r.status, r.n_rows) for r in got) == [(0, "written", 3), (1, "written", 3)]
+    assert sorted(r.value for r in read_landed(spark, out, SCHEMA, "parquet").collect()) == [0, 1, 2]
