@@ -27,6 +27,7 @@ def prepare(spark: SparkSession) -> None:
     """Make the package importable on executors and keep Arrow batches of texts small."""
     apply_job_conf(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
     ship_package(spark)
 
 
