@@ -37,15 +37,23 @@ class ToxicityModel:
         """(text, feature) pairs, each once."""
         words, rows = split_words(texts)
         coded = words.dictionary_encode()
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        # Most n-grams are no feature; the first bits of their hashes tell that for nearly all.
+        near = np.zeros(1 << 20, bool)
+        near[self.grams >> np.uint64(44)] = True
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for i in range(0, len(coded.dictionary), WORDS_AT_ONCE):
             word, gram = word_grams(letters_only(coded.dictionary.slice(i, WORDS_AT_ONCE)))
-            at = find(self.grams, gram)
+            maybe = near[gram >> np.uint64(44)]
+            word, at = word[maybe], find(self.grams, gram[maybe])
             found.append((word[at < len(self.grams)] + i, at[at < len(self.grams)]))
         word, at = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(word, kind="stable")
         word, at = word[order], at[order]
-        pairs = np.unique(rows * np.int64(len(coded.dictionary) + 1) + coded.indices.to_numpy(zero_copy_only=False))
+        telling = np.zeros(len(coded.dictionary), bool)
+        telling[word] = True
+        telling = telling[codes]
+        pairs = np.unique(rows[telling] * np.int64(len(coded.dictionary) + 1) + codes[telling])
         rows, codes = np.divmod(pairs, len(coded.dictionary) + 1)
         low, high = np.searchsorted(word, codes), np.searchsorted(word, codes, side="right")
         many = high - low
