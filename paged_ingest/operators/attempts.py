@@ -110,17 +110,18 @@ def quarantine_bad_bodies(responses: DataFrame) -> DataFrame:
     truncated text) and 'no_code' when it is JSON but not an object with an
     integer code. The raw body is kept so the reply can be inspected later.
     """
-    bad = (as_facts(responses)
-           .filter(~F.col("no_body") & F.col("code").isNull())
+    bad = (with_envelope(responses)
+           .filter(F.col("body").isNotNull() & F.col("code").isNull())
            .select("attempt_id", "request_id", "api_name", "http_status",
-                   F.when(F.col("not_json"), F.lit("not_json")).otherwise(F.lit("no_code")).alias("reason"),
-                   "body_chars"))
-    return with_bodies(bad, responses)
+                   F.when(F.col("_v").isNull(), F.lit("not_json")).otherwise(F.lit("no_code")).alias("reason"),
+                   F.char_length("body").cast("bigint").alias("body_chars"), "body"))
+    return distinct_rows(bad)
 
 
 def ok_pages(responses: DataFrame) -> DataFrame:
-    """Distinct attempts of class ok, with their envelope and body."""
-    return with_envelope(distinct_rows(responses)).filter(F.col("class") == OK)
+    """Id and body of the distinct attempts of class ok. Other replies are dropped
+    where they are read, so their bodies never cross the shuffle."""
+    return distinct_rows(with_envelope(responses).filter(F.col("class") == OK).select("attempt_id", "body"))
 
 
 def page_cells(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -136,3 +136,11 @@ def test_lanes_never_outnumber_the_quota():
     assert len(r.partitions()) == 5
     r = PagedApiReader(schema, {"api_name": "x", "mode": "lanes", "lanes": "8"})
     assert len(r.partitions()) == 8
+
+
+def test_cells_keep_their_value_or_fail():
+    assert [convert_cell(v, "long") for v in (74.0, "74.0", "12345678901234567", True, "", None)] == [
+        74, 74, 12345678901234567, 1, None, None]
+    for value, kind in ((74.5, "long"), ("n/a", "double"), ("NaN", "int"), ([1], "long")):
+        with pytest.raises(ApiError, match="does not fit"):
+            convert_cell(value, kind)
