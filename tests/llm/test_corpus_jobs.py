@@ -5,6 +5,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from paged_ingest.llm import (
     language_id,
+    licence_texts,
     licences,
     ngram_model,
     packing,
@@ -204,6 +207,39 @@ def test_licences_match_in_any_dress(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_match_as_published(spark):
+    prepare(spark)
+    titles = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License",
+              "BSD-3-Clause": "BSD 3-Clause License"}
+    rows = []
+    for licence, text in licence_texts.texts():
+        rows.append((licence, text))
+        if licence in ("Apache-2.0", "MPL-2.0", "CC0-1.0", *titles) and text.strip().startswith(
+                ("Apache", "Mozilla", "Creative", "Permission", "Redistribution")):
+            head = f"{titles[licence]}\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n" if licence in titles else ""
+            paragraphs = re.split(r"\n\s*\n", text)
+            rows += [(licence, head + "\n\n".join(textwrap.fill(p, width) for p in paragraphs)) for width in range(50, 101, 5)]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan(table, licences.known_licences(spark)).collect()}
+    assert [(i, rows[i][0], got[i]) for i in got if got[i] != rows[i][0]] == []
+
+
+def test_notices_are_known_in_usual_wordings(spark):
+    prepare(spark)
+    want = {
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+        "# SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "The source code is released under the terms of the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+        "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your "
+        "option) any later version.\n#\n# More.": ["GPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "MIT": [], "The licence is under review": []}
+    table = spark.createDataFrame([(i, f"Text.\n\n{t}\n\nText.") for i, t in enumerate(want)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["notices"] for r in licences.scan(table, licences.known_licences(spark)).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     vectors = spark.createDataFrame([], "vec_id bigint, vector array<bigint>")
     labelled = empty.withColumn("toxic", F.lit(1))
