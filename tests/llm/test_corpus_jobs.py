@@ -153,6 +153,31 @@ def test_base_scores_equal_counting(docs, texts):
         assert r["score"] <= 1e-9
 
 
+@pytest.mark.parametrize("several", [False, True])
+def test_scores_count_every_bigram(docs, texts, monkeypatch, several):
+    if several:
+        monkeypatch.setattr(ngram_model, "PART_BYTES", 2000)
+        monkeypatch.setattr(ngram_model, "PART_WORDS", 100)
+    trained = docs.where("doc_id % 2 = 0")
+    rows = ngram_model.score(docs, *ngram_model.fit(trained)).collect()
+    tokens = {i: [None, *t.encode().lower().split(), None] for i, t in texts.items()}
+    counts = Counter(w for i, ws in tokens.items() if i % 2 == 0 for w in ws[1:])
+    pairs = Counter(p for i, ws in tokens.items() if i % 2 == 0 for p in zip(ws, ws[1:], strict=False))
+    mass, used = {p: 2 ** (n.bit_length() - 1) - 0.75 for p, n in pairs.items()}, Counter()
+    for (before, _), m in mass.items():
+        used[before] += m
+    near = 0
+    for r in rows:
+        want = 0
+        for before, word in zip(tokens[r["doc_id"]], tokens[r["doc_id"]][1:], strict=False):
+            single = (counts[word] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))
+            n = counts[before]
+            want += math.log10(mass.get((before, word), 0) / n + (1 - used[before] / n) * single if n else single)
+        near += r["score"] == pytest.approx(want)
+    # The filter takes a few unseen bigrams for seen ones.
+    assert near >= 0.7 * len(rows)
+
+
 def test_best_matches_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
