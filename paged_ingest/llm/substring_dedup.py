@@ -80,7 +80,7 @@ def representatives(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, n
     names = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     names[place] = mix(symbols) >> np.uint64(1)
     low, cut = names, np.arange(n)
-    at, span = 1, WINDOW - 2 * REACH + 1
+    at, span = 1, WINDOW - 2 * REACH
     while at < span:                                   # minimum of the middle, leftmost of equals
         step = min(at, span - at)
         other, where = np.roll(low, -step), np.roll(cut, -step)

@@ -28,7 +28,7 @@ from paged_ingest.llm import (
     winnowing,
     word_bpe,
 )
-from paged_ingest.llm.common import prepare
+from paged_ingest.llm.common import mix, prepare
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, fp string, score string"
 
@@ -105,6 +105,19 @@ def test_repeated_words_equal_scan_in_order(docs, texts):
     assert {r[0]: tuple(r[1:]) for r in substring_dedup.removal_digest(docs).collect()} == want
 
 
+def test_equal_windows_meet_whatever_surrounds_them():
+    rng = np.random.default_rng(4)
+    inner = rng.integers(0, 1000, (20_000, 20))
+    inner[:, 18:] = inner[:, 16:18]                    # ... x y a b a b, and one copy goes on with b
+    inner = np.repeat(inner, 2, axis=0)
+    around = rng.integers(0, 1000, (40_000, 2))
+    around[::2, 1] = inner[::2, 19]
+    words = np.hstack([around[:, :1], inner, around[:, 1:]]).astype(np.uint64) + np.uint64(1)
+    keys, low, _ = substring_dedup.representatives(mix(words.ravel()), np.repeat(np.arange(40_000), 22))
+    own = keys[np.searchsorted(low, np.arange(40_000) * 22 + 1, side="right") - 1]
+    assert (own[::2] == own[1::2]).all()
+
+
 def test_cut_texts_keep_other_words(docs):
     out = substring_dedup.without_repeats(docs)
     assert out.columns == docs.columns
