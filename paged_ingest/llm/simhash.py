@@ -213,10 +213,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BIT
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without their near-duplicates: the smallest id of each component stays."""
+    """Documents without their near-duplicates: the smallest id of each component stays.
+    Rows with a null id can't be told apart and all stay."""
     found = near_duplicates(docs)
     kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_cut_texts_keep_other_words(docs):
                for i, r in cut.items())
 
 
+@pytest.mark.parametrize("stage", [simhash.keep_one_of_each, substring_dedup.without_repeats])
+def test_rows_without_id_stay(docs, stage):
+    nameless = docs.where("doc_id < 30").withColumn("doc_id", F.lit(None).cast("bigint")).select(*docs.columns)
+    out = stage(docs.union(nameless))
+    assert out.columns == docs.columns
+    assert sorted(out.where("doc_id is null").collect(), key=str) == sorted(nameless.collect(), key=str)
+    assert out.where("doc_id is not null").count() == stage(docs).count()
+
+
 def test_pieces_fill_sequences_without_gaps(docs, texts):
     tokenizer = Tokenizer.from_file(packing.default_file())
     ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in texts.items()}
