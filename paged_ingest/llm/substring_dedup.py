@@ -248,12 +248,12 @@ def removal_digest(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The same documents with repeated words cut from ``text`` and ``n_chars`` renewed;
-    documents that have no word left are dropped, and white space beside kept words stays.
+    documents that lose all their words are dropped, and white space beside kept words stays.
     Rows with a null id have no place in the order of documents and stay as they are."""
     touched, clean = repeated_words(docs.where("doc_id is not null"))
     cut = touched.withColumn("text", F.arrow_udf(_cut, "string")("text", "spans")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text is null or text <> ''").select(*docs.columns).union(clean.select(*docs.columns)).union(
+    return cut.where("spans is null or text is null or text <> ''").select(*docs.columns).union(clean.select(*docs.columns)).union(
         docs.where("doc_id is null"))
 
 

@@ -127,6 +127,13 @@ def test_cut_texts_keep_other_words(docs):
                for i, r in cut.items())
 
 
+def test_empty_texts_stay(spark, docs, monkeypatch):
+    # With a bitmap of a few bits every document may be one that holds repeats.
+    monkeypatch.setattr(substring_dedup, "_id_bit", lambda ids: np.zeros(len(ids), np.int64))
+    out = substring_dedup.without_repeats(docs)
+    assert out.where("text = ''").count() == docs.where("text = ''").count() == 1
+
+
 @pytest.mark.parametrize("stage", [simhash.keep_one_of_each, substring_dedup.without_repeats])
 def test_rows_without_id_stay(docs, stage):
     nameless = docs.where("doc_id < 30").withColumn("doc_id", F.lit(None).cast("bigint")).select(*docs.columns)
