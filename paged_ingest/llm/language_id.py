@@ -117,10 +117,11 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]], absent: float) -> tuple[
 
 
 def _sample(texts: DataFrame) -> DataFrame:
-    """About SAMPLE_TEXTS texts of each language, chosen by a hash of the text."""
-    sizes = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("_n") < 1_000_000 * SAMPLE_TEXTS
-    return texts.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")
+    """About SAMPLE_TEXTS distinct texts of each language, chosen by a hash of the text."""
+    texts = texts.withColumn("_hash", F.xxhash64("text"))
+    sizes = texts.select("lang", "_hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    share = F.pmod("_hash", F.lit(1_000_000)) * F.col("_n") < 1_000_000 * SAMPLE_TEXTS
+    return texts.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").distinct()
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

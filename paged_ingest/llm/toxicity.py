@@ -131,14 +131,19 @@ def logistic_weights(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, toxic:
     return w[:-1] * scale, float(w[-1])
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """About SAMPLE_TEXTS rows, chosen by a hash of text and id, so that copies of a text are
+    drawn one by one."""
+    share = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) * F.lit(labelled.count())
+    return labelled.where(share < 1_000_000 * SAMPLE_TEXTS).select("text", "toxic")
+
+
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fit on rows ``text`` and ``toxic`` (0 or 1); rows with a null label are left out.
+    """Fit on rows ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null label are left out.
     With one class only, every score is 0 or 1; with no rows, 0."""
     labelled = labelled.dropna(subset=["toxic"]).select(
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    n = labelled.count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.lit(n) < 1_000_000 * SAMPLE_TEXTS
-    sample = labelled.where(share).persist()
+        "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    sample = _sample(labelled).persist()
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_bad, n_good = sizes.get(1, 0), sizes.get(0, 0)
     if not n_bad or not n_good:

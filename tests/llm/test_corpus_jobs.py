@@ -250,6 +250,16 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert all(r["predicted"] == r["toxic"] for r in scored)
 
 
+def test_samples_are_not_ruled_by_copies(spark, monkeypatch):
+    prepare(spark)
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("text "), F.col("id") % 10).alias("text"), F.concat(F.lit("l"), F.col("id") % 5).alias("lang"), F.lit(1).alias("toxic"))
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 450)
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 20)
+    assert 350 < toxicity._sample(copies).count() < 550
+    assert language_id._sample(copies.select("lang", "text")).count() == 10
+
+
 def test_licences_match_in_any_dress(spark):
     prepare(spark)
     mit = licences.LICENCES[0][1]
