@@ -15,7 +15,7 @@ import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 300_000
-_ODD_SPACES = re.compile(r"\s\s|^\s|\s$")
+ODD_SPACES = re.compile(r"\s\s|^\s|\s$")
 _PIECES = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -63,7 +63,7 @@ class ByteTokens(dict):
         """The text's token ids as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
-        if _ODD_SPACES.search(text):
+        if ODD_SPACES.search(text):
             first, *rest = _PIECES.split(text)
             rest = [p[1:] for p in rest]
         else:
