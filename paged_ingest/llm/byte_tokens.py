@@ -75,10 +75,14 @@ _LOADED: dict[int, ByteTokens] = {}
 
 
 def loaded(definition: str) -> ByteTokens:
-    """One instance per worker process, so the vocabulary is read once. Tasks clear the
-    cache of pieces when they end."""
+    """The instance of this worker process. Tasks let go of it with :func:`forget` when they end, as
+    workers live on and other work needs the memory."""
     key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()
         _LOADED[key] = ByteTokens(definition)
     return _LOADED[key]
+
+
+def forget() -> None:
+    _LOADED.clear()

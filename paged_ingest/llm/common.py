@@ -3,6 +3,8 @@ Arrow-side splitting of texts into words."""
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paged_ingest.session import apply_job_conf, scratch_path, ship_package
 
+# The C library keeps freed memory unless told to give it back (glibc only).
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 # Texts are worked on in slices of about this many bytes, which bounds what a
 # Python worker holds beside the Arrow batch itself.
 SLICE_BYTES = 4_000_000
@@ -47,6 +52,8 @@ def release_memory() -> None:
     what they keep is missing for the next ones."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:

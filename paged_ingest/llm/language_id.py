@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paged_ingest.llm.common import read_table, split_words, text_slices
+from paged_ingest.llm.common import read_table, split_words, stored, text_slices
 from paged_ingest.llm.letters import find, gram_hashes, letters_only, marked_letters
 
 ORDER = 5
@@ -138,7 +138,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(texts: DataFrame) -> LanguageModels | None:
     """Fit on rows ``lang``, ``text``; rows with a null in either are left out. None if
     nothing is left to learn from."""
-    sample = _sample(texts.dropna(subset=["lang", "text"]).select("lang", "text")).persist()
+    sample = stored(_sample(texts.dropna(subset=["lang", "text"]).select("lang", "text")), "language_sample")
     counted = (sample.mapInArrow(_word_counts, "lang string, word string, n bigint")
                .where("word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(pc.unique(counted["lang"]).to_pylist())
@@ -167,20 +167,17 @@ def fit(texts: DataFrame) -> LanguageModels | None:
     highest = {r["lang"]: r["cost"] for r in sample.mapInArrow(costs, "lang string, cost double")
                .groupBy("lang").agg(F.max("cost").alias("cost")).collect()}
     models.limit = np.array([REJECT_ABOVE * highest[x] for x in languages])
-    sample.unpersist()
     return models
 
 
-def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to rows with a ``text``.
+def told(spark: SparkSession, models: LanguageModels | None) -> F.Column:
+    """What the models say of the column ``text``: ``lang_pred``, ``score`` and ``rejected``.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected, and so is
     every text if there was nothing to learn from. Ties go to the first language by
-    name. All other columns and all rows are kept, except that columns with the three
-    names are replaced.
+    name.
     """
-    docs = docs.drop("lang_pred", "score", "rejected")
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = spark.sparkContext.broadcast(models)
 
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         models = shared.value
@@ -204,8 +201,14 @@ def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
                  pa.array(np.concatenate([*rejected, np.empty(0, bool)]))],
                 ["lang_pred", "score", "rejected"])
 
-    told = F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")
-    return (docs.withColumn("_told", told(F.col("text").cast("string")))
+    return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(F.col("text").cast("string"))
+
+
+def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to rows with a ``text``; see :func:`told`.
+    All other columns and all rows are kept, except that columns with the three names are replaced."""
+    docs = docs.drop("lang_pred", "score", "rejected")
+    return (docs.withColumn("_told", told(docs.sparkSession, models))
             .select(*docs.columns, "_told.lang_pred", "_told.score", "_told.rejected"))
 
 
@@ -215,9 +218,10 @@ def held_out(column: str = "doc_id") -> F.Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose text is in a language learned from the other documents."""
+    """Documents whose text is in a language learned from the other documents, with all their columns as
+    they are, whatever their names."""
     models = fit(docs.where(~held_out()))
-    return identify(docs, models).where("not rejected").select(*docs.columns)
+    return docs.where(~told(docs.sparkSession, models)["rejected"])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

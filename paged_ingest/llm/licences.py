@@ -21,7 +21,7 @@ SPELLINGS = [
     ("authorisation", "authorization"),
     ("copyright holder", "copyright owner"),
     ("favour", "favor"),
-    ("fulfil", "fulfill"),
+    ("fulfill", "fulfil"),
     ("https", "http"),
     ("merchantibility", "merchantability"),
     ("non commercial", "noncommercial"),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paged_ingest.llm.byte_tokens import default_file, loaded
+from paged_ingest.llm.byte_tokens import default_file, forget, loaded
 from paged_ingest.llm.common import read_table, release_memory, stored, text_slices
 
 CAPACITY = 2048
@@ -48,7 +48,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out, strict=True), SCHEMA.types, strict=True)],
                     schema=SCHEMA)
-        encoder.clear()
+        del encoder
+        forget()
         release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(

@@ -29,6 +29,8 @@ TOP = 2000
 COVERED = (4, 5)
 SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
+# Bytes of text that a task works on at once.
+SLICE = 1_000_000
 # The bitmap has 16 bits for each frequent item, within these sizes (as powers of two).
 BITMAP_BITS = (20, 30)
 
@@ -81,7 +83,7 @@ def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class PhraseTrie:
     """Counts rows of LONGEST word ids (0 for no word), within a bounded number of held rows."""
 
-    def __init__(self, held: int = 3_000_000, burst: int = 250_000):
+    def __init__(self, held: int = 1_000_000, burst: int = 100_000):
         self.held, self.burst = held, burst
         self.children: dict[int, _Node] = {}
         self.size = 0
@@ -172,7 +174,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"]
-            for first, texts in text_slices(batch["text"]):
+            for first, texts in text_slices(batch["text"], SLICE):
                 words, text, _ = split_pieces(texts)
                 if not len(words):
                     continue
@@ -234,7 +236,7 @@ def _runs(docs: DataFrame, words: _Frequent, pairs: _Frequent | None) -> DataFra
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
         for batch in batches:
-            for first, texts in text_slices(batch["text"]):
+            for first, texts in text_slices(batch["text"], SLICE):
                 found, text, piece = split_pieces(texts)
                 if len(found) > 1:
                     ids = word_ids(found, text, _filled(batch["lang"].slice(first, len(texts))))

@@ -37,6 +37,9 @@ DIGEST = "n_words bigint, n_removed bigint, kept_sha256 string"
 _MANY = np.uint64(0xD1342543DE82EF95)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+# The windows of a document that occur earlier.
+SPANS = "_repeated_windows"
+
 
 def compress(symbols: np.ndarray, docs: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: name runs of two and left-right pairs; (new symbols, their old indexes)."""
@@ -165,7 +168,7 @@ def _later_windows(docs: DataFrame) -> DataFrame:
                 words, rows = split_words(texts)
                 hashes = word_hashes(words)
                 starts = np.searchsorted(rows, np.arange(len(texts)))
-                spans = batch["spans"].slice(first, len(texts))
+                spans = batch[SPANS].slice(first, len(texts))
                 flat = spans.flatten()
                 low, high = (pc.struct_field(flat, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
                 doc = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy(zero_copy_only=False))
@@ -187,9 +190,9 @@ def _later_windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(documents that may lose words, with their repeated windows as an array ``spans`` of
+    """(documents that may lose words, with their repeated windows as an array SPANS of
     ``low`` and ``high``; the other documents)."""
-    texts, span = docs.select("doc_id", "text"), F.collect_list(F.struct("low", "high")).alias("spans")
+    texts, span = docs.select("doc_id", "text"), F.collect_list(F.struct("low", "high")).alias(SPANS)
     units = _units(texts)
     unsure = stored(units.where("not later").groupBy("doc_id").agg(span), "unsure_windows")
     some, _ = _split_by_id(texts, unsure.select("doc_id"))
@@ -243,17 +246,18 @@ def removal_digest(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     touched, clean = repeated_words(docs)
     both = touched.unionByName(clean, allowMissingColumns=True)
-    return both.withColumn("_told", F.arrow_udf(_digests, DIGEST)("text", "spans")).select("doc_id", "_told.*")
+    return both.withColumn("_told", F.arrow_udf(_digests, DIGEST)("text", SPANS)).select("doc_id", "_told.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The same documents with repeated words cut from ``text`` and ``n_chars`` renewed;
+    """The same documents with repeated words cut from ``text`` and ``n_chars``, if there, renewed;
     documents that lose all their words are dropped, and white space beside kept words stays.
     Rows with a null id have no place in the order of documents and stay as they are."""
     touched, clean = repeated_words(docs.where("doc_id is not null"))
-    cut = touched.withColumn("text", F.arrow_udf(_cut, "string")("text", "spans")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("spans is null or text is null or text <> ''").select(*docs.columns).union(clean.select(*docs.columns)).union(
+    cut = touched.withColumn("text", F.arrow_udf(_cut, "string")("text", SPANS))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(F.col(SPANS).isNull() | F.col("text").isNull() | (F.col("text") != "")).select(*docs.columns).union(clean.select(*docs.columns)).union(
         docs.where("doc_id is null"))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paged_ingest.llm.common import read_table, split_words, text_slices
+from paged_ingest.llm.common import read_table, split_words, stored, text_slices
 from paged_ingest.llm.language_id import COUNTED_BYTES, WORDS_AT_ONCE, held_out
 from paged_ingest.llm.letters import find, gram_hashes, letters_only, marked_letters
 
@@ -143,7 +143,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     With one class only, every score is 0 or 1; with no rows, 0."""
     labelled = labelled.dropna(subset=["toxic"]).select(
         "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = _sample(labelled).persist()
+    sample = stored(_sample(labelled), "toxicity_sample")
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_bad, n_good = sizes.get(1, 0), sizes.get(0, 0)
     if not n_bad or not n_good:
@@ -165,7 +165,6 @@ def fit(labelled: DataFrame) -> ToxicityModel:
                     "at": pa.ListArray.from_arrays(cut.astype(np.int32), at.astype(np.int32))})
 
     seen = sample.mapInArrow(found, "toxic int, at array<int>").toArrow()
-    sample.unpersist()
     at = seen["at"].combine_chunks()
     rows = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy(zero_copy_only=False))
     model.weights, model.intercept = logistic_weights(
@@ -173,18 +172,23 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from TOXIC_FROM on) to rows with a
-    ``text``. A null text counts as empty. All rows and other columns are kept."""
-    docs = docs.drop("score", "predicted")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def text_score(spark: SparkSession, model: ToxicityModel) -> F.Column:
+    """The score (0 to 1) of the column ``text``; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
     def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.array(np.concatenate(
                 [np.empty(0), *(shared.value.score(texts) for _, texts in text_slices(column))]))
 
-    return (docs.withColumn("score", F.arrow_udf(work, "double")(F.col("text").cast("string")))
+    return F.arrow_udf(work, "double")(F.col("text").cast("string"))
+
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from TOXIC_FROM on) to rows with a ``text``. All rows
+    and other columns are kept, except that columns with the two names are replaced."""
+    docs = docs.drop("score", "predicted")
+    return (docs.withColumn("score", text_score(docs.sparkSession, model))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 
 
@@ -195,8 +199,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that a classifier learned from the labels doesn't call toxic."""
-    return (score(docs, fit(labelled_texts(docs, labels))).where("predicted = 0").select(*docs.columns))
+    """Documents that a classifier learned from the labels doesn't call toxic, with all their columns as
+    they are, whatever their names."""
+    return docs.where(text_score(docs.sparkSession, fit(labelled_texts(docs, labels))) < TOXIC_FROM)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
