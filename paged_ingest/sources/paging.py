@@ -38,7 +38,12 @@ WINDOW_S = 60.0
 
 
 class TransportError(Exception):
-    """No usable reply: connection failure, timeout or unreadable body."""
+    """No usable reply: connection failure, timeout or unreadable body. ``status`` and
+    ``body`` are those of a reply that came with an error status."""
+
+    def __init__(self, message: str, status: int | None = None, body: str | None = None):
+        super().__init__(message)
+        self.status, self.body = status, body
 
 
 class ApiError(Exception):
@@ -69,6 +74,13 @@ def parse_body(body) -> dict:
     return env
 
 
+def reply_text(reply) -> str | None:
+    """A reply as the text it was sent as."""
+    if isinstance(reply, bytes):
+        return reply.decode("utf-8", errors="replace")
+    return json.dumps(reply, ensure_ascii=False) if isinstance(reply, dict) else reply
+
+
 def _int_code(code):
     if isinstance(code, bool) or code is None:
         return None
@@ -92,9 +104,9 @@ class ScanOptions:
     api_name: str
     fields: str = ""
     params: dict = field(default_factory=dict)
-    mode: str = "sequential"          # sequential | lanes | single
+    mode: str = "sequential"          # sequential | lanes | single | exact (one request for the given range)
     page_size: int = 5000             # 0 means one unpaged request
-    offset: int = 0
+    offset: int | None = 0
     limit: int | None = None
     max_pages: int | None = None
     retries: int = 3
@@ -132,15 +144,18 @@ class Attempt:
     msg: str | None
     n_items: int | None
     error: str | None
+    http_status: int | None = None
+    body: str | None = None  # kept on request only
 
 
 class Pacer:
     """Sliding-window limiter: at most ``per_minute`` calls in any trailing
     60 s, for the calls made through this object."""
 
-    def __init__(self, per_minute: int | None, clock=time.time, sleep=time.sleep, margin_s: float = 0.05):
+    def __init__(self, per_minute: int | None, clock=time.time, sleep=time.sleep, margin_s: float = 0.05,
+                 window_s: float = WINDOW_S):
         self.per_minute = per_minute if per_minute and per_minute > 0 else None
-        self.clock, self.sleep, self.margin_s = clock, sleep, margin_s
+        self.clock, self.sleep, self.margin_s, self.window_s = clock, sleep, margin_s, window_s
         self.calls: deque = deque()
 
     def wait(self) -> None:
@@ -148,12 +163,12 @@ class Pacer:
             return
         while True:
             now = self.clock()
-            while self.calls and self.calls[0] <= now - WINDOW_S:
+            while self.calls and self.calls[0] <= now - self.window_s:
                 self.calls.popleft()
             if len(self.calls) < self.per_minute:
                 self.calls.append(now)
                 return
-            self.sleep(self.calls[0] + WINDOW_S - now + self.margin_s)
+            self.sleep(self.calls[0] + self.window_s - now + self.margin_s)
 
 
 Transport = Callable[..., object]
@@ -168,16 +183,16 @@ class Pager:
     """
 
     def __init__(self, transport: Transport, options: ScanOptions, lane: int = 0, lanes: int = 1,
-                 pacer: Pacer | None = None, sleep=time.sleep, clock=time.time):
+                 pacer: Pacer | None = None, sleep=time.sleep, clock=time.time, keep_bodies: bool = False):
         self.transport, self.o, self.lane, self.lanes = transport, options, lane, max(1, lanes)
-        self.sleep, self.clock = sleep, clock
+        self.sleep, self.clock, self.keep_bodies = sleep, clock, keep_bodies
         share = None
         if options.quota:
             share = max(1, options.quota // self.lanes)
         self.pacer = pacer or Pacer(share, clock=clock, sleep=sleep)
         self.log: list[Attempt] = []
         self.calls = 0
-        self._request_no = 0
+        self.requests = 0
 
     # -- one request -------------------------------------------------------
     def _backoff(self, k: int) -> float:
@@ -188,10 +203,8 @@ class Pager:
         """One page request with retries. Returns the envelope, or None when
         the service answers that the offset is past the end of the data."""
         params = dict(self.o.params)
-        if offset is not None:
-            params["offset"] = offset
-            params["limit"] = limit
-        self._request_no += 1
+        params.update({k: v for k, v in (("offset", offset), ("limit", limit)) if v is not None})
+        self.requests += 1
         last_code, last_msg = None, None
         for attempt in range(self.o.retries + 1):
             self.pacer.wait()
@@ -199,27 +212,33 @@ class Pager:
             self.calls += 1
             code = msg = error = None
             n_items = None
-            env = None
+            env = reply = status = None
             try:
-                env = parse_body(self.transport(api_name=self.o.api_name, params=params,
-                                                fields=self.o.fields, timeout=self.o.timeout_s))
+                reply = self.transport(api_name=self.o.api_name, params=params,
+                                       fields=self.o.fields, timeout=self.o.timeout_s)
+                status = 200
+                env = parse_body(reply)
                 code = _int_code(env.get("code"))
                 msg = env.get("msg")
                 if code is None:
                     error = "reply without an integer code"
             except TransportError as e:
                 error = str(e)
+                if reply is None:
+                    reply, status = e.body, e.status
             elapsed = int((self.clock() - sent) * 1000)
             if code == 0:
                 n_items = len(((env.get("data") or {}).get("items")) or [])
-            self.log.append(Attempt(self._request_no, attempt, offset, limit,
+            self.log.append(Attempt(self.requests, attempt, offset, limit,
                                     datetime.fromtimestamp(sent, tz=timezone.utc), elapsed,
-                                    code, None if msg is None else str(msg), n_items, error))
+                                    code, None if msg is None else str(msg), n_items, error, status,
+                                    reply_text(reply) if self.keep_bodies else None))
             if code == 0:
                 return env
             if code is not None and code not in self.o.retryable_codes:
                 text = str(msg or "").lower()
-                if offset is not None and any(t.lower() in text for t in END_OF_RANGE_TEXTS):
+                # On the first page this more likely means a bad parameter.
+                if offset and any(t.lower() in text for t in END_OF_RANGE_TEXTS):
                     return None
                 raise ApiError(code, msg)
             last_code, last_msg = (code, msg) if code is not None else (last_code, error)
@@ -238,10 +257,13 @@ class Pager:
     # -- scans ---------------------------------------------------------------
     def scan(self) -> Iterator[Page]:
         o = self.o
-        if o.mode == "single" or not o.page_size:
+        if o.mode == "single" or (not o.page_size and o.mode != "exact"):
             if self.lane == 0:
                 yield self._page(self.request(None, None), 0)
             return
+        if o.mode == "exact":
+            yield self._page(self.request(o.offset, o.limit), o.offset or 0)
+            return
         if o.mode == "lanes":
             yield from self._scan_lane()
         else:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import importlib
 import json
 import os
+import urllib.error
 import urllib.request
 from http.client import HTTPException
 
@@ -44,6 +45,8 @@ class HttpTransport:
         try:
             with opener.open(req, timeout=timeout) as resp:
                 return resp.read()
+        except urllib.error.HTTPError as e:  # a reply with an error status
+            raise TransportError(str(e), e.code, e.read().decode("utf-8", errors="replace")) from None
         except (OSError, HTTPException) as e:  # a reply cut off midway is the latter
             raise TransportError(str(e)) from None
 
