@@ -24,6 +24,8 @@ EMPTY_PART = "empty"
 # Text a null parameter value is rendered as.
 NULL_VALUE_TEXT = "None"
 FORMATS = ("csv", "parquet")
+# How much of a readable name a landing key starts with.
+READABLE_CHARS = 120
 
 
 def safe_part(text: Column) -> Column:
@@ -55,11 +57,12 @@ def request_digest(api_name: Column, fields: Column, merged: Column) -> Column:
 
 
 def chunk_key(api_name: Column, fields: Column, merged: Column, chunk_index: Column) -> Column:
-    """Landing key: the readable name, then a digest of the request.
+    """Landing key: the start of the readable name, then a digest of the request. It is always short enough
+    for a folder name.
 
     A chunk without parameters has no readable name of its own (its default
     name carries the chunk index, which says nothing about the request), so
     its key is ``part-`` and the digest.
     """
     readable = F.when(F.size(merged) == 0, F.lit("part")).otherwise(readable_name(merged, chunk_index))
-    return F.concat(readable, F.lit("-"), request_digest(api_name, fields, merged))
+    return F.concat(F.substring(readable, 1, READABLE_CHARS), F.lit("-"), request_digest(api_name, fields, merged))

@@ -203,6 +203,17 @@ def sink_manifest(chunks: DataFrame, jobs: DataFrame, responses: DataFrame,
                     n_rows.cast("bigint").alias("n_rows"))
 
 
+def landing_repair_plan(manifest: DataFrame, chunks: DataFrame, jobs: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Chunks whose landed file can't be trusted, with the first ``reason`` that applies: 'not_written' (its last run
+    didn't get every page), 'missing', 'torn', or 'shared' (the path stands for different requests)."""
+    torn = torn_partitions(landed_files).select("path", F.lit(True).alias("_torn"))
+    shared = partition_name_collisions(chunks, jobs).select("path", F.lit(True).alias("_shared"))
+    reason = (F.when(F.col("status") != "written", F.lit("not_written")).when(F.col("_present").isNull(), F.lit("missing"))
+              .when(F.col("_torn"), F.lit("torn")).when(F.col("_shared"), F.lit("shared")))
+    return (manifest.join(_present(landed_files), "path", "left").join(torn, "path", "left").join(shared, "path", "left")
+            .select("chunk_id", "job_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
 def chunk_status_report(manifest: DataFrame, jobs: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Per job: chunks written, failed and pending, files present and rows."""
     m = manifest.join(_present(landed_files), "path", "left")

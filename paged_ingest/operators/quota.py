@@ -87,6 +87,24 @@ def infer_rate_limit(responses: DataFrame) -> DataFrame:
                           F.col("_t").isNotNull().alias("throttled"), "window_start")
 
 
+MOST_LANES = 5
+DEFAULT_QUOTA = 60
+
+
+def lane_plan(stored: DataFrame, jobs: DataFrame, most_lanes: int = MOST_LANES) -> DataFrame:
+    """How many parallel lanes a scan of each endpoint uses, so that every lane may make a call a minute. ``stored``:
+    the current limits record. Endpoints without a record page by the default size and quota; 0 means no cap."""
+    names = stored.select("api_name").union(jobs.select("api_name")).distinct()
+    size = F.greatest(F.coalesce("limit_per_request", F.lit(DEFAULT_PAGE_SIZE)), F.lit(0)).cast("int")
+    quota = F.greatest(F.coalesce("rate_limit", F.lit(DEFAULT_QUOTA)), F.lit(0)).cast("int")
+    p = names.join(stored, "api_name", "left").select("api_name", size.alias("page_size"), quota.alias("quota"))
+    lanes = (F.when(F.col("page_size") == 0, 1).when(F.col("quota") == 0, most_lanes)
+             .otherwise(F.least(F.col("quota"), F.lit(most_lanes)))).cast("int")
+    p = p.withColumn("lanes", lanes)
+    return p.withColumn("calls_per_lane", F.when(F.col("quota") > 0, F.floor(F.col("quota") / F.col("lanes"))).cast("int")).withColumn(
+        "rows_per_minute", F.nullif(F.col("quota").cast("bigint") * F.col("page_size"), F.lit(0)))
+
+
 def infer_page_cap(responses: DataFrame) -> DataFrame:
     """Page cap of each endpoint: from its earliest unlimited request if that
     succeeded, else the largest fallback size that succeeded, else 5000.

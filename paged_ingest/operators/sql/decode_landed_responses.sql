@@ -1,26 +1 @@
-WITH k AS (SELECT * FROM (@classified_attempts@) c WHERE api_name = 'daily'),
-latest AS (
-  SELECT chunk_id, arg_max(run_id, (started_at, run_id)) AS run_id
-  FROM (SELECT DISTINCT k.chunk_id, k.run_id, r.started_at FROM k LEFT JOIN runs r USING (run_id))
-  GROUP BY chunk_id),
-done AS (
-  SELECT chunk_id FROM (
-    SELECT k.chunk_id, k.request_id, max(CASE WHEN class IN ('ok', 'end_of_range') THEN 1 ELSE 0 END) AS d
-    FROM k JOIN latest USING (chunk_id, run_id) GROUP BY ALL) GROUP BY chunk_id HAVING min(d) = 1),
-pages AS (
-  SELECT a.* FROM (@assembled_pages@) a JOIN latest USING (chunk_id, run_id)
-  WHERE a.kept AND a.api_name = 'daily' AND a.chunk_id IN (SELECT chunk_id FROM done)),
-items AS (
-  SELECT chunk_id, first_pos, CAST(json_extract(body, '$.data.fields') AS VARCHAR[]) AS f,
-         unnest(CAST(json_extract(body, '$.data.items') AS JSON[])) AS it,
-         generate_subscripts(CAST(json_extract(body, '$.data.items') AS JSON[]), 1) - 1 AS item_no
-  FROM pages)
-SELECT chunk_id, (first_pos + item_no)::BIGINT AS pos,
-  json_extract_string(it, '$[' || (list_position(f, 'ts_code') - 1) || ']') AS ts_code,
-  json_extract_string(it, '$[' || (list_position(f, 'trade_date') - 1) || ']') AS trade_date,
-  TRY_CAST(json_extract_string(it, '$[' || (list_position(f, 'open') - 1) || ']') AS DOUBLE) AS open,
-  TRY_CAST(json_extract_string(it, '$[' || (list_position(f, 'high') - 1) || ']') AS DOUBLE) AS high,
-  TRY_CAST(json_extract_string(it, '$[' || (list_position(f, 'low') - 1) || ']') AS DOUBLE) AS low,
-  TRY_CAST(json_extract_string(it, '$[' || (list_position(f, 'close') - 1) || ']') AS DOUBLE) AS close,
-  TRY_CAST(json_extract_string(it, '$[' || (list_position(f, 'vol') - 1) || ']') AS DOUBLE) AS vol
-FROM items
+SELECT chunk_id, pos, ts_code, trade_date, open, high, low, close, vol FROM (@fresh_rows@) r

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paged_ingest.operators import (attempts, audit, chunks, encode, frames, limits, metrics,
+from paged_ingest.operators import (attempts, audit, bars, chunks, encode, frames, limits, metrics,
                                     pages, quota, requests)
 from paged_ingest.plans import decode_all, export
 from paged_ingest.plans.io import write_table
@@ -337,3 +337,39 @@ def chunk_size_report(spark, folder):
     """Rows per chunk of each job, and the share of its largest chunk."""
     return chunks.chunk_size_report(_t(spark, folder, "chunks"), _t(spark, folder, "responses"),
                                     _t(spark, folder, "runs"))
+
+
+# ---- keeping bars complete and current ------------------------------------------
+
+def merge_fresh_bars(spark, folder):
+    """Stored bars merged with those of freshly landed replies. Fresh rows without code or date are set aside."""
+    fresh = write_table(bars.fresh_bars(_t(spark, folder, "responses"), _t(spark, folder, "runs")),
+                        scratch_path(spark, "fresh-bars"))
+    keyed = F.col("ts_code").isNotNull() & F.col("trade_date").isNotNull()
+    write_table(fresh.where(~keyed), scratch_path(spark, "bars-without-key"))
+    return write_table(bars.merge_fresh_bars(_t(spark, folder, "daily_bars"), fresh.where(keyed)),
+                       scratch_path(spark, "merged-bars"))
+
+
+def backfill_chunks(spark, folder):
+    return bars.missing_day_runs(_t(spark, folder, "securities"), _t(spark, folder, "daily_bars"))
+
+
+def bar_versions(spark, folder):
+    return write_table(bars.bar_versions(_t(spark, folder, "daily_bars")), scratch_path(spark, "bar-versions"))
+
+
+def research_panel(spark, folder):
+    return write_table(bars.research_panel(_t(spark, folder, "daily_bars"), _t(spark, folder, "securities"),
+                                           _t(spark, folder, "responses")), scratch_path(spark, "research-panel"))
+
+
+def lane_plan(spark, folder):
+    return quota.lane_plan(limits.latest_limits(_t(spark, folder, "api_limits")), _t(spark, folder, "jobs"))
+
+
+def landing_repair_plan(spark, folder):
+    c, j = _t(spark, folder, "chunks"), _t(spark, folder, "jobs")
+    manifest = chunks.sink_manifest(c, j, _t(spark, folder, "responses"), _t(spark, folder, "runs"))
+    return write_table(chunks.landing_repair_plan(manifest, c, j, _t(spark, folder, "landed_files")),
+                       scratch_path(spark, "repair-plan"))
