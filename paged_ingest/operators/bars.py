@@ -80,6 +80,16 @@ def missing_day_runs(securities: DataFrame, held: DataFrame, traded: DataFrame |
             .select("ts_code", "start_date", "end_date", (F.col("high") - F.col("low") + 1).alias("n_days")))
 
 
+def days_of_runs(runs: DataFrame, traded: DataFrame) -> DataFrame:
+    """The single trading days (``ts_code``, ``trade_date``) of the runs that :func:`missing_day_runs` found."""
+    dates = traded.select(F.col("trade_date").alias("date")).distinct()
+    # One row per calendar date, so one task numbers them.
+    dates = dates.withColumn("no", F.row_number().over(Window.orderBy("date"))).checkpoint()
+    return (runs.join(dates.select(F.col("date").alias("start_date"), F.col("no").alias("low")), "start_date")
+            .select("ts_code", F.explode(F.sequence("low", F.col("low") + F.col("n_days").cast("int") - 1)).alias("no"))
+            .join(dates, "no").select("ts_code", F.col("date").alias("trade_date")))
+
+
 def bar_versions(bars: DataFrame) -> DataFrame:
     """Every version of each bar with the time it was current: ``valid_from`` up to, not including, ``valid_to``.
     A landing that repeats the values before it goes on with their version."""

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from paged_ingest.sources.datasource import spark_kind
+from paged_ingest.sources.cells import read_cell, reader
 from paged_ingest.sources.paging import (ApiError, Pacer, Pager, ScanOptions, TransportError,
-                                         bind_rows, convert_cell)
+                                         bind_rows)
 from paged_ingest.sources.transport import load_transport
 
 RECORD_FIELDS = [
@@ -88,7 +88,7 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
     out_schema = record_schema(data_schema)
     arrow_schema = to_arrow_schema(out_schema)
     columns = [f.name for f in data_schema.fields]
-    kinds = [spark_kind(f.dataType) for f in data_schema.fields]
+    readers = [reader(f.dataType) for f in data_schema.fields]
     names = [f.name for f in out_schema.fields]
     t_opts = dict(transport_options or {})
     base = dict(options)
@@ -128,7 +128,7 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
                 try:
                     for page in pager.scan():
                         for i, row in enumerate(bind_rows(page, columns)):
-                            values = {c: convert_cell(v, k) for c, v, k in zip(columns, row, kinds)}
+                            values = {c: read_cell(v, k, c) for c, v, k in zip(columns, row, readers)}
                             add(buf, kind="row", chunk_index=index, pos=page.offset - opts.offset + i,
                                 **values)
                             n_rows += 1

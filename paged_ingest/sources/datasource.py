@@ -14,8 +14,11 @@ Options (all strings):
   ``short_page_ends`` (true/false), ``timeout_s``.
 
 The schema is declared by the reader (``spark.read.schema(...)``); a declared
-column ``pos BIGINT`` receives each row's position in service order, and the
-other columns are bound to the reply's fields by name. Without a declared
+column ``pos BIGINT`` receives each row's position in service order (``position_column`` gives
+another name, or none), and the other columns are bound to the reply's fields by name, in any
+type that :mod:`paged_ingest.sources.cells` reads, lists and nested objects included. A cell that doesn't fit
+its type fails the scan, unless ``misfit_column`` names a declared ``array<string>`` column: then the cell is
+null and its column's name is listed there. Without a declared
 schema the columns are ``pos`` and every requested field as a string.
 
 :class:`PagedApiPushdownDataSource` (``paged_api_pushdown``) also turns table
@@ -27,14 +30,17 @@ Spark re-checks every filter on the returned rows.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from paged_ingest.sources.paging import Pager, ScanOptions, bind_rows, convert_cell
+from paged_ingest.sources.cells import read_cell, reader
+from paged_ingest.sources.paging import ApiError, Pager, ScanOptions, bind_rows
 from paged_ingest.sources.transport import load_transport
 
 DEFAULT_LANES = 5
@@ -58,18 +64,31 @@ def scan_options(options: dict) -> dict:
     return out
 
 
-def spark_kind(dt) -> str:
-    if isinstance(dt, StringType):
-        return "string"
-    if isinstance(dt, DoubleType):
-        return "double"
-    if isinstance(dt, LongType):
-        return "long"
-    if isinstance(dt, IntegerType):
-        return "int"
-    if isinstance(dt, BooleanType):
-        return "boolean"
-    return "string"
+def page_batches(pager: Pager, schema: StructType, options: dict) -> Iterator[pa.RecordBatch]:
+    """One Arrow batch per page of a scan: cells are converted column by column and handed to
+    Spark without per-row objects."""
+    position, report = options.get("position_column", "pos"), options.get("misfit_column")
+    names = [f.name for f in schema.fields]
+    readers = {f.name: reader(f.dataType) for f in schema.fields if f.name not in (position, report)}
+    arrow_schema = to_arrow_schema(schema)
+    for page in pager.scan():
+        rows = bind_rows(page, names)
+        misfits: list[list[str]] = [[] for _ in rows]
+        columns = {}
+        for j, name in enumerate(names):
+            if name == position:
+                columns[name] = list(range(page.offset, page.offset + len(rows)))
+            elif name != report:
+                columns[name] = [read_cell(r[j], readers[name], name, bad if report else None)
+                                 for r, bad in zip(rows, misfits)]
+        if report:
+            columns[report] = [bad or None for bad in misfits]
+        yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+
+
+def misfit_counts(rows: DataFrame, misfit_column: str = "misfits") -> DataFrame:
+    """How many cells of each column didn't fit its declared type."""
+    return rows.select(F.explode(misfit_column).alias("column")).groupBy("column").agg(F.count(F.lit(1)).alias("cells"))
 
 
 class LanePartition(InputPartition):
@@ -101,20 +120,7 @@ class PagedApiReader(DataSourceReader):
                                    json.loads(self.options.get("transport_options", "{}") or "{}"))
         opts = ScanOptions.from_dict(self.scan)
         pager = Pager(transport, opts, lane=partition.lane, lanes=self._lanes())
-        names = [f.name for f in self.schema.fields]
-        kinds = [spark_kind(f.dataType) for f in self.schema.fields]
-        arrow_schema = to_arrow_schema(self.schema)
-        for page in pager.scan():
-            # One Arrow batch per page: cells are converted column by column
-            # and handed to Spark without per-row objects.
-            rows = bind_rows(page, names)
-            columns = {}
-            for j, (name, kind) in enumerate(zip(names, kinds)):
-                if name == "pos":
-                    columns[name] = list(range(page.offset, page.offset + len(rows)))
-                else:
-                    columns[name] = [convert_cell(r[j], kind) for r in rows]
-            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        yield from page_batches(pager, self.schema, self.options)
 
 
 class PagedApiDataSource(DataSource):
@@ -134,6 +140,82 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema: StructType):
         return PagedApiReader(schema, self.options)
 
+    def streamReader(self, schema: StructType):
+        return PagedApiStreamReader(schema, self.options)
+
+
+class RangePartition(InputPartition):
+    def __init__(self, start: int, stop: int):
+        super().__init__(start)
+        self.start, self.stop = start, stop
+
+
+class PagedApiStreamReader(DataSourceStreamReader):
+    """Follows an endpoint that grows at its end. Stream offsets are positions in the endpoint, so each
+    micro-batch requests only the rows after the last one, and a restart goes on from its checkpoint.
+
+    A batch takes all new rows, or ``rows_per_batch`` of them if that is set, and is read in ranges by ``lanes``
+    tasks. Where the endpoint ends is found by asking whether rows exist from a position on, which takes a number
+    of calls that grows with the logarithm of its length. Those calls ask for ``probe_rows`` rows (1); 0 suits services that send has_more.
+    """
+
+    def __init__(self, schema: StructType, options: dict):
+        self.schema, self.options = schema, dict(options)
+        self.scan = scan_options(self.options)
+        self.lanes = max(1, int(self.options.get("lanes", str(DEFAULT_LANES))))
+        self.rows = int(self.options.get("rows_per_batch", "0"))
+        self.at: int | None = None
+
+    def _pager(self, **own) -> Pager:
+        transport = load_transport(self.options["transport"],
+                                   json.loads(self.options.get("transport_options", "{}") or "{}"))
+        return Pager(transport, ScanOptions.from_dict({**self.scan, **own}), lanes=self.lanes)
+
+    def initialOffset(self) -> dict:
+        self.at = self.scan.get("offset", 0)
+        return {"pos": self.at}
+
+    def latestOffset(self) -> dict:
+        pager, probe = self._pager(), int(self.options.get("probe_rows", "1"))
+
+        def more(position: int) -> bool:
+            page = pager._page(pager.request(position, probe), position)
+            return bool(page.items or page.has_more)
+
+        # After a restart only Spark knows the checkpoint, so the first end is looked for from the start.
+        start, step = self.at or self.scan.get("offset", 0), 1
+        if not more(start):
+            return {"pos": start}
+        if self.rows and self.at is not None and more(start + self.rows - 1):
+            return {"pos": start + self.rows}
+        low = start
+        while more(start + step):
+            low, step = start + step, 2 * step
+        high = start + step
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if more(middle) else (low, middle)
+        return {"pos": high}
+
+    def partitions(self, start: dict, end: dict) -> list[RangePartition]:
+        first, last = start["pos"], end["pos"]
+        self.at = last
+        size = max(self.scan.get("page_size") or 1, -(-(last - first) // self.lanes))
+        return [RangePartition(a, min(a + size, last)) for a in range(first, last, size)]
+
+    def read(self, partition: RangePartition) -> Iterator[pa.RecordBatch]:
+        size = partition.stop - partition.start
+        pager = self._pager(mode="sequential", offset=partition.start, limit=size, short_page_ends=False)
+        seen = 0
+        for batch in page_batches(pager, self.schema, self.options):
+            seen += batch.num_rows
+            yield batch
+        if seen != size:  # the offset would move past rows that never came
+            raise ApiError(None, f"{seen} of {size} rows from position {partition.start} on")
+
+    def commit(self, end: dict) -> None:
+        self.at = max(self.at or 0, end["pos"])
+
 
 class PagedApiPushdownReader(PagedApiReader):
     """Reader that sends supported filters upstream as request parameters."""

@@ -28,7 +28,6 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from decimal import Decimal
 
 # Service codes a retry may cure (see paged_ingest.functions.envelope).
 RETRYABLE_CODES = (-1, 40203, 500, 503)
@@ -324,32 +323,3 @@ def bind_rows(page: Page, columns: list[str]) -> list[list]:
         n = len(item)
         rows.append([item[j] if j is not None and j < n else None for j in where])
     return rows
-
-
-def convert_cell(value, kind: str):
-    """One JSON cell as a Python value of Spark type ``kind`` ('string',
-    'double', 'long', 'int', 'boolean'); exact text for strings. An empty text is
-    a missing number. Any other cell that doesn't fit its type fails the scan."""
-    if value is None or value == "" and kind != "string":
-        return None
-    if kind == "string":
-        if isinstance(value, bool):
-            return "true" if value else "false"
-        if isinstance(value, (dict, list)):
-            return json.dumps(value, ensure_ascii=False)
-        if isinstance(value, float):
-            return repr(value)
-        return str(value)
-    try:
-        if kind == "double":
-            return float(value)
-        if kind in ("long", "int"):
-            exact = Decimal(int(value) if isinstance(value, int) else str(value))
-            if exact != exact.to_integral_value():
-                raise ValueError
-            return int(exact)
-        if kind == "boolean":
-            return _flag(value) if not isinstance(value, str) or value in ("0", "1") else value == "true"
-    except (TypeError, ValueError, ArithmeticError):
-        raise ApiError(None, f"cell {value!r} does not fit type {kind}") from None
-    return value

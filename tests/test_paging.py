@@ -1,11 +1,18 @@
 """The paging client on its own, with an in-process service."""
 
+from datetime import date, datetime, timezone
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import types as T
 
+from paged_ingest.sources.cells import read_cell, reader
 from paged_ingest.sources.paging import (ApiError, Pacer, Pager, ScanOptions, bind_rows,
-                                         convert_cell, parse_body)
+                                         parse_body)
 from tests.fake_service import RangeService
 
+LONG = reader(T.LongType())
+
 
 def scan(service, lanes=1, **opts):
     base = dict(api_name="fake", page_size=2, retries=3, jitter=0, backoff_base_s=0)
@@ -15,7 +22,7 @@ def scan(service, lanes=1, **opts):
         pager = Pager(service, ScanOptions(**base), lane=lane, lanes=lanes, sleep=lambda s: None)
         for page in pager.scan():
             for i, row in enumerate(bind_rows(page, ["value"])):
-                rows.append((page.offset + i, convert_cell(row[0], "long")))
+                rows.append((page.offset + i, LONG(row[0])))
     return [v for _, v in sorted(rows)]
 
 
@@ -83,7 +90,7 @@ def test_timeout_is_retried_with_the_same_timeout():
 def test_cells_bind_by_name_when_field_order_changes():
     s = RangeService(4, swap_fields_after=2)
     pager = Pager(s, ScanOptions(api_name="fake", page_size=2, mode="sequential"))
-    rows = [[convert_cell(v, "long") for v in r] for p in pager.scan()
+    rows = [[LONG(v) for v in r] for p in pager.scan()
             for r in bind_rows(p, ["value", "square"])]
     assert rows == [[i, i * i] for i in range(4)]
 
@@ -139,8 +146,35 @@ def test_lanes_never_outnumber_the_quota():
 
 
 def test_cells_keep_their_value_or_fail():
-    assert [convert_cell(v, "long") for v in (74.0, "74.0", "12345678901234567", True, "", None)] == [
+    assert [LONG(v) for v in (74.0, "74.0", "12345678901234567", True, "", None)] == [
         74, 74, 12345678901234567, 1, None, None]
-    for value, kind in ((74.5, "long"), ("n/a", "double"), ("NaN", "int"), ([1], "long")):
+    for value, kind in ((74.5, T.LongType()), ("n/a", T.DoubleType()), ("NaN", T.IntegerType()), ([1], T.LongType())):
         with pytest.raises(ApiError, match="does not fit"):
-            convert_cell(value, kind)
+            read_cell(value, reader(kind), "value")
+
+
+def test_offset_error_on_the_first_page_is_an_error():
+    class Rejects(RangeService):
+        def __call__(self, api_name, params, fields, timeout=None):
+            return '{"code": 40300, "msg": "bad offset or limit"}'
+    with pytest.raises(ApiError, match="bad offset"):
+        scan(Rejects(5), mode="sequential")
+    assert scan(Rejects(5), mode="sequential", offset=3) == []
+
+
+def test_declared_types_hold_cells_exactly_or_report_them():
+    def of(kind, value):
+        bad = []
+        return read_cell(parse_body(f'{{"v": {value}}}')["v"], reader(kind), "v", bad), bad
+    assert of(T.DecimalType(6, 2), "1234.50") == (Decimal("1234.50"), [])
+    assert of(T.DecimalType(6, 2), "0") == (Decimal("0.00"), []) and of(T.DecimalType(2, 2), "0.05")[1] == []
+    for kind, value in ((T.DecimalType(6, 2), "12345.5"), (T.DecimalType(6, 2), "0.005"), (T.DateType(), '"20240230"'),
+                        (T.DateType(), '"2024"'), (T.IntegerType(), "3000000000"), (T.TimestampType(), '"soon"'),
+                        (T.ArrayType(T.LongType()), "[1, 2.5]"), (T.ArrayType(T.LongType()), "1"), (T.BooleanType(), "2")):
+        assert of(kind, value) == (None, ["v"]), (kind, value)
+    assert of(T.DateType(), '"20240229"')[0] == of(T.DateType(), "20240229")[0] == date(2024, 2, 29)
+    assert of(T.TimestampType(), '"2024-01-02T03:04:05.000006"')[0] == datetime(2024, 1, 2, 3, 4, 5, 6, timezone.utc)
+    assert of(T.ArrayType(T.DoubleType()), "[1, null, 2.5]")[0] == [1.0, None, 2.5]
+    assert of(T.StructType([T.StructField("a", T.LongType())]), '{"a": 1, "b": 2}')[0] == {"a": 1}
+    assert of(T.StringType(), '{"k": 1.50, "l": [1, "x"]}')[0] == '{"k":1.50,"l":[1,"x"]}'
+    assert of(T.LongType(), '""') == (None, []) and of(T.StringType(), "12345678901234567.8910")[0] == "12345678901234567.8910"
