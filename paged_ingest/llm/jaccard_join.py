@@ -48,9 +48,10 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
     for step in range(1, words):
         shingle = mix(shingle) + hashes[at + step]
     few = np.flatnonzero((size > 0) & (size < words))
-    alone = np.array([mix(np.array([sum(int(h) * 3 ** i for i, h in enumerate(hashes[bounds[t]:bounds[t + 1]]))
-                                    % 2 ** 64], np.uint64))[0] for t in few], np.uint64)
-    shingle, owner = np.concatenate([mix(shingle), alone]), np.concatenate([owner, few])
+    alone = hashes[bounds[few]]
+    for step in range(1, words - 1):
+        alone = np.where(size[few] > step, mix(alone) + hashes[np.minimum(bounds[few] + step, len(hashes) - 1)], alone)
+    shingle, owner = np.concatenate([mix(shingle), ~alone]), np.concatenate([owner, few])
     order = np.lexsort((shingle, owner))
     shingle, owner = shingle[order], owner[order]
     fresh = np.ones(len(shingle), bool)
@@ -74,7 +75,7 @@ def set_parts(sets: np.ndarray, bounds: np.ndarray, level: np.ndarray) -> pa.Arr
     owner = np.repeat(np.arange(len(size)), size)
     used = level[owner] >= 0
     owner, sets = owner[used], sets[used]
-    parts = np.maximum(np.left_shift(1, np.maximum(level, 0)) // 2, FEWEST_PARTS).astype(np.uint64)[owner]
+    parts = np.maximum(np.left_shift(1, np.maximum(level, 0)) // 3, FEWEST_PARTS).astype(np.uint64)[owner]
     part = (sets >> np.uint64(32)) * parts >> np.uint64(32)
     first = np.ones(len(sets), bool)
     first[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
@@ -110,20 +111,35 @@ def _marked(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(work, MARKED)
 
 
+def _named(sets: DataFrame, name: str, first: bool) -> DataFrame:
+    """A row per set and part, for the parts by either level; with ``first`` only for the first ones in hash order,
+    one more than can differ. They are dealt by part once, for counting and for joining."""
+    spare = (F.floor(F.col("n_shingles") * (100 - PERCENT) / PERCENT) + 1).cast("int")
+    sides = [sets.select(name, F.lit(upper).alias("side"), spare.alias("spare"), F.size(c).alias("all"), F.explode(
+        F.slice(F.array_sort(c), F.lit(1), spare) if first else F.col(c)).alias("part"))
+             for upper, c in ((False, "parts"), (True, "upper"))]
+    both = sides[0].union(sides[1])
+    return (both.select(name, "part") if first else both).repartition("part")
+
+
+def maybe_partnered(marked: DataFrame) -> DataFrame:
+    """The sets (by ``one``, half of their mark) that name a part of another set: all others have no partner."""
+    named = _named(marked, "one", first=True)
+    shared = named.groupBy("part").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low < high")
+    return named.join(shared, "part").select("one").distinct()
+
+
 def neighbourhoods(nodes: DataFrame) -> DataFrame:
     """``node`` and ``region`` of every set that may have a partner; linked sets share their region.
     ``nodes``: ``node``, ``n_shingles``, ``parts`` and ``upper``."""
-    spare = F.floor(F.col("n_shingles") * (100 - PERCENT) / PERCENT) + 1
-    sides = [nodes.select("node", F.lit(upper).alias("side"), spare.alias("spare"), F.size(c).alias("all"),
-                          F.explode(c).alias("part")) for upper, c in ((False, "parts"), (True, "upper"))]
-    named = sides[0].union(sides[1])
+    named = _named(nodes, "node", first=False)
     shared = named.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Parts that no other set has are the rarest: they come first, and need no joining.
     ranked = (named.join(shared, "part").groupBy("node", "side", "spare", "all")
               .agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("list")))
     left = F.col("spare") - (F.col("all") - F.size("list"))
     chosen = stored(ranked.where(left > 0).select(
-        "node", F.explode(F.slice("list", F.lit(1), left.cast("int"))["part"]).alias("part")), "named_parts")
+        "node", F.explode(F.slice("list", F.lit(1), left)["part"]).alias("part")), "named_parts")
     first = chosen.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("c")).where("b < c")
     links = chosen.join(first, "part").select(F.col("node").alias("a"), "b")
     return connected_components(links).select("node", F.col("component").alias("region"))
@@ -313,7 +329,9 @@ def overlapping(docs: DataFrame, limit: int = REGION_WEIGHT) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull())
     marked = stored(_marked(docs), "marked_sets")
     same = stored(marked.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("node")), "distinct_sets")
-    nodes = marked.join(same, ["one", "two"]).where("doc_id = node").select("node", "n_shingles", "parts", "upper")
+    partnered = stored(maybe_partnered(marked), "maybe_partnered")
+    nodes = (marked.where("n_shingles > 0").join(partnered, "one").join(same, ["one", "two"]).where("doc_id = node")
+             .select("node", "n_shingles", "parts", "upper"))
     regions = stored(neighbourhoods(nodes), "neighbourhoods")
     links = join_regions(stored(_sets(docs, regions), "member_sets"), limit)
     joined = connected_components(links)
