@@ -75,11 +75,9 @@ def _asc(cols: list[str]) -> list[F.Column]:
 
 def slice_rows(df: DataFrame, order: list[str], offset: int, limit: int) -> DataFrame:
     """Rows at positions [offset, offset + limit) of the ascending order
-    (nulls first), with their position ``pos``. Planned as a top-k
-    (TakeOrderedAndProject), which keeps offset + limit rows per task."""
-    top = df.orderBy(*_asc(order)).offset(offset).limit(limit)
-    w = Window.orderBy(*_asc(order))
-    return top.withColumn("pos", (F.row_number().over(w) - 1 + F.lit(offset)).cast("bigint"))
+    (nulls first), with their position ``pos``. However deep the slice, its rows
+    stay spread over the tasks that ranked them."""
+    return global_rank(df, order, "pos").filter((F.col("pos") >= offset) & (F.col("pos") < offset + limit))
 
 
 def global_rank(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:

@@ -67,10 +67,16 @@ def quota_overruns(responses: DataFrame, api_limits: DataFrame) -> DataFrame:
         F.max("wait_s").alias("worst_wait_s"))
 
 
+def _parsed_once(responses: DataFrame) -> DataFrame:
+    """Attempt facts for jobs that go over them several times. They are small, so they are parsed once
+    and checkpointed, unless ``responses`` holds them already."""
+    return responses if "class" in responses.columns else classified_attempts(responses).checkpoint()
+
+
 def infer_rate_limit(responses: DataFrame) -> DataFrame:
     """Calls-per-minute quota of each endpoint from its first minute: the ok
     calls before the first throttled reply (all ok calls if none), at least 1."""
-    a = classified_attempts(responses).select("api_name", "attempt_id", "sent_at", "class", "msg")
+    a = _parsed_once(responses).select("api_name", "attempt_id", "sent_at", "class", "msg")
     t0 = a.groupBy("api_name").agg(F.min("sent_at").alias("window_start"))
     first_minute = (a.join(t0, "api_name")
                     .filter(F.unix_micros("sent_at") < F.unix_micros("window_start") + WINDOW_US))
@@ -140,6 +146,7 @@ def limits_drift(responses: DataFrame, api_limits: DataFrame) -> DataFrame:
     stored = latest_limits(api_limits).select(
         "api_name", F.col("limit_per_request").alias("stored_page_cap"),
         F.col("rate_limit").alias("stored_quota"))
+    responses = _parsed_once(responses)
     cap = infer_page_cap(responses).select(
         "api_name", F.col("page_cap").alias("inferred_page_cap"), F.col("source").alias("cap_source"))
     rate = infer_rate_limit(responses).select(
