@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paged_ingest.operators import (attempts, audit, bars, chunks, encode, frames, limits, metrics,
-                                    pages, quota, requests)
+                                    pages, quota, repack, requests)
 from paged_ingest.plans import decode_all, export
 from paged_ingest.plans.io import write_table
 from paged_ingest.session import apply_job_conf, scratch_path, ship_package
@@ -339,6 +339,14 @@ def chunk_size_report(spark, folder):
                                     _t(spark, folder, "runs"))
 
 
+def repack_chunks(spark, folder):
+    """Requests of at most one page that fetch all chunks again."""
+    ship_package(spark)
+    stored = limits.latest_limits(_t(spark, folder, "api_limits"))
+    return repack.repack_chunks(_t(spark, folder, "chunks"), _t(spark, folder, "jobs"), stored,
+                                _t(spark, folder, "responses"), _t(spark, folder, "runs"))
+
+
 # ---- keeping bars complete and current ------------------------------------------
 
 def merge_fresh_bars(spark, folder):
