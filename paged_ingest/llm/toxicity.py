@@ -22,8 +22,7 @@ from paged_ingest.llm.letters import find, gram_hashes, letters_only, marked_let
 ORDERS = (3, 4, 5, 6, 7)
 # The classifier is fitted on about this many labelled texts.
 SAMPLE_TEXTS = 20_000
-MOST_FEATURES = 20_000
-SEPARATION = 5.0     # standard errors by which a feature's class rates must differ
+SEPARATION = 3.0     # standard errors by which a feature's log-count ratio must differ from 0
 TOXIC_FROM = 0.7
 
 
@@ -98,23 +97,20 @@ def _words_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def select_grams(words: pa.Array, bad: np.ndarray, good: np.ndarray,
                  n_bad: int, n_good: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose rates differ clearly between the classes, and their
-    log-count ratios."""
-    keys, ratios, gaps = [], [], []
+    """The n-grams whose log-count ratios clearly differ from 0, and these ratios. Rare
+    n-grams have a large error, so they need no limit of their own."""
+    keys, ratios = [np.empty(0, np.uint64)], [np.empty(0)]
     for order in ORDERS:
         word, gram = word_grams(words, (order,))
         grams, of = np.unique(gram, return_inverse=True)
-        seen_bad, seen_good = np.bincount(of, bad[word]), np.bincount(of, good[word])
-        rate = (seen_bad + seen_good) / (n_bad + n_good)
-        apart = np.abs(seen_bad / n_bad - seen_good / n_good) / np.sqrt(rate * (1 / n_bad + 1 / n_good))
-        clear = apart >= SEPARATION
+        seen_bad, seen_good = np.bincount(of, bad[word]) + 1, np.bincount(of, good[word]) + 1
+        ratio = np.log(seen_bad / (n_bad + 2)) - np.log(seen_good / (n_good + 2))
+        clear = np.abs(ratio) >= SEPARATION * np.sqrt(1 / seen_bad + 1 / seen_good)
         keys.append(grams[clear])
-        gaps.append(apart[clear])
-        ratios.append(np.log((seen_bad[clear] + 1) / (n_bad + 2)) - np.log((seen_good[clear] + 1) / (n_good + 2)))
-    keys, ratio = np.concatenate(keys), np.concatenate(ratios)
-    best = np.argsort(-np.concatenate(gaps), kind="stable")[:MOST_FEATURES]
-    best = best[np.argsort(keys[best])]
-    return keys[best], ratio[best]
+        ratios.append(ratio[clear])
+    key, ratio = np.concatenate(keys), np.concatenate(ratios)
+    order = np.argsort(key)
+    return key[order], ratio[order]
 
 
 def logistic_weights(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, toxic: np.ndarray,
@@ -149,8 +145,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     if not n_bad or not n_good:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 500.0 if n_bad else -500.0)
     counted = (sample.mapInArrow(_words_by_class, "word string, bad bigint, good bigint")
-               .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-               .where("bad + good >= 3").toArrow())
+               .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
     grams, ratio = select_grams(counted["word"].combine_chunks(), counted["bad"].to_numpy(),
                                 counted["good"].to_numpy(), n_bad, n_good)
     model = ToxicityModel(grams, ratio, 0.0)
