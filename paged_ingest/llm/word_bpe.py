@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -28,6 +29,7 @@ from paged_ingest.llm.letters import find
 WORD_END = "</w>"
 CACHED_CHUNKS = 800_000
 END_ALONE = -1
+GONE = -1
 
 
 def default_file() -> str:
@@ -58,17 +60,24 @@ class WordBpe:
 
     def merge(self, parts: list[int]) -> list[int]:
         """Apply merges in order of rank, leftmost first, until none is left."""
-        rank, none = self.rank.get, len(self.rank)
-        ranks = [rank(a << 20 | b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (low := min(ranks)) < none:
-            i = ranks.index(low)
-            parts[i:i + 2] = [self.merged[low]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank(parts[i - 1] << 20 | parts[i], none)
-            if i < len(ranks):
-                ranks[i] = rank(parts[i] << 20 | parts[i + 1], none)
-        return parts
+        rank, end = self.rank.get, len(parts)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting = [(r, i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (r := rank(a << 20 | b)) is not None]
+        heapify(waiting)
+        while waiting:
+            low, i = heappop(waiting)
+            j = after[i]
+            if j == end or rank(parts[i] << 20 | parts[j]) != low:
+                continue    # a neighbour was merged in the meantime
+            parts[i], parts[j] = self.merged[low], GONE
+            after[i] = j = after[j]
+            if j < end:
+                before[j] = i
+                if (r := rank(parts[i] << 20 | parts[j])) is not None:
+                    heappush(waiting, (r, i))
+            if (h := before[i]) >= 0 and (r := rank(parts[h] << 20 | parts[i])) is not None:
+                heappush(waiting, (r, h))
+        return [x for x in parts if x != GONE]
 
     def symbols(self, word: str) -> list[int]:
         """Single letters, the last one with the word's end."""
