@@ -21,7 +21,7 @@ from paged_ingest.llm.common import read_table, release_memory, stored, text_sli
 
 CAPACITY = 2048
 END_ID = 0
-RANK_SALTS = 64
+ROWS_PER_SALT = 250_000
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -91,10 +91,11 @@ def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tupl
     return slots
 
 
-def ranked(parts: DataFrame) -> DataFrame:
+def ranked(parts: DataFrame, salts: int) -> DataFrame:
     """Number the pieces of each length from 0. A common length is spread over salts,
     whose counts give the number each salt starts from."""
-    parts = parts.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SALTS)))
+    # All values are hashed, so that rows without an id are spread too.
+    parts = parts.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(salts)))
     counts = parts.groupBy("length", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("length", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_from"))
@@ -118,7 +119,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
         plan_slots(histogram, capacity),
         "length bigint, _low bigint, _high bigint, _first bigint, _each bigint, _fill bigint")
     place = F.col("_rank") - F.col("_low")
-    return (ranked(parts).join(F.broadcast(slots), "length")
+    salts = 1 + sum(histogram.values()) // ROWS_PER_SALT
+    return (ranked(parts, salts).join(F.broadcast(slots), "length")
             .where(F.col("_rank").between(F.col("_low"), F.col("_high")))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
                     (F.col("_first") + F.floor(place / F.col("_each"))).alias("sequence_id"),
