@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,9 +63,17 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def counted_fingerprint(text: str) -> int:
+    """Bit by bit, without the library's own functions."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_components_equal_all_pairs(docs, texts):
     rows = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
-    fps = {i: simhash.majority(simhash.shingle_hashes(t.encode())) for i, t in texts.items()}
+    fps = {i: counted_fingerprint(t) for i, t in texts.items()}
     group = {i: i for i in fps}
     for _ in fps:
         for a in fps:
@@ -73,6 +82,28 @@ def test_components_equal_all_pairs(docs, texts):
         i: (f"{fps[i]:016x}", group[i]) for i in fps}
 
 
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_links_join_what_all_pairs_join(spark, blocks):
+    prepare(spark)
+    rng = random.Random(blocks)
+    fps = [rng.getrandbits(64) for _ in range(40)]
+    for _ in range(160):    # chains of up to 5 changed bits, so that some neighbours are just too far
+        fps.append(rng.choice(fps) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+    fps = sorted(set(fps))
+    nodes = spark.createDataFrame([(f - (f >> 63 << 64), i) for i, f in enumerate(fps)], "fp bigint, rep bigint")
+
+    def groups(links):
+        group = list(range(len(fps)))
+        for _ in fps:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    found = [(r["a"], r["b"]) for r in simhash.fingerprint_links(nodes, blocks=blocks).collect()]
+    near = [(a, b) for a in range(len(fps)) for b in range(a) if (fps[a] ^ fps[b]).bit_count() <= 4]
+    assert groups(found) == groups(near)
+
+
 @pytest.mark.parametrize("blocks", [1, 5])
 def test_anchors_meet_for_every_close_pair(blocks):
     rng = np.random.default_rng(1)
@@ -143,7 +174,9 @@ def test_rows_without_id_stay(docs, stage):
     assert out.where("doc_id is not null").count() == stage(docs).count()
 
 
-def test_pieces_fill_sequences_without_gaps(docs, texts):
+@pytest.mark.parametrize("rows_per_salt", [9, 250_000])
+def test_pieces_fill_sequences_without_gaps(docs, texts, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(packing, "ROWS_PER_SALT", rows_per_salt)
     tokenizer = Tokenizer.from_file(packing.default_file())
     ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in texts.items()}
     rows = packing.pack(docs, capacity=256).collect()
@@ -232,6 +265,16 @@ def test_fingerprints_follow_the_text(docs, texts):
         assert prints.setdefault(t, rows[i]["fingerprint"]) == rows[i]["fingerprint"]
 
 
+def test_very_long_words_merge_like_any_other():
+    tokenizer = Tokenizer.from_file(word_bpe.default_file())
+    with open(word_bpe.default_file(), encoding="utf-8") as f:
+        bpe = word_bpe.WordBpe(f.read())
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=n)) for n in (2, 30, 3000, 60_000)]
+    tokenizer.no_truncation()
+    assert bpe.encode_words(words) == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     prepare(spark)
     rng = random.Random(2)
