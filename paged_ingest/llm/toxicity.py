@@ -24,6 +24,7 @@ ORDERS = (3, 4, 5, 6, 7)
 SAMPLE_TEXTS = 20_000
 SEPARATION = 3.0     # standard errors by which a feature's log-count ratio must differ from 0
 TOXIC_FROM = 0.7
+PAIRS_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -95,32 +96,42 @@ def _words_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["word", "bad", "good"]).combine_chunks().to_batches()
 
 
-def select_grams(words: pa.Array, bad: np.ndarray, good: np.ndarray,
-                 n_bad: int, n_good: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of the words, counted by class."""
+    for batch in batches:
+        word, gram = word_grams(batch["word"])
+        grams, of = np.unique(gram, return_inverse=True)
+        bad, good = (np.bincount(of, batch[c].to_numpy()[word], len(grams)).astype(np.int64) for c in ("bad", "good"))
+        yield pa.RecordBatch.from_pydict({"gram": grams.view(np.int64), "bad": bad, "good": good})
+
+
+def telling_grams(words: DataFrame, n_bad: int, n_good: int) -> DataFrame:
     """The n-grams whose log-count ratios clearly differ from 0, and these ratios. Rare
     n-grams have a large error, so they need no limit of their own."""
-    keys, ratios = [np.empty(0, np.uint64)], [np.empty(0)]
-    for order in ORDERS:
-        word, gram = word_grams(words, (order,))
-        grams, of = np.unique(gram, return_inverse=True)
-        seen_bad, seen_good = np.bincount(of, bad[word]) + 1, np.bincount(of, good[word]) + 1
-        ratio = np.log(seen_bad / (n_bad + 2)) - np.log(seen_good / (n_good + 2))
-        clear = np.abs(ratio) >= SEPARATION * np.sqrt(1 / seen_bad + 1 / seen_good)
-        keys.append(grams[clear])
-        ratios.append(ratio[clear])
-    key, ratio = np.concatenate(keys), np.concatenate(ratios)
-    order = np.argsort(key)
-    return key[order], ratio[order]
+    bad, good = F.sum("bad") + 1, F.sum("good") + 1
+    return (words.mapInArrow(_grams_by_class, "gram bigint, bad bigint, good bigint")
+            .groupBy("gram").agg((F.log(bad / (n_bad + 2)) - F.log(good / (n_good + 2))).alias("ratio"),
+                                 F.sqrt(1 / bad + 1 / good).alias("_error"))
+            .where(F.abs("ratio") >= SEPARATION * F.col("_error")).select("gram", "ratio"))
 
 
 def logistic_weights(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, toxic: np.ndarray,
-                     steps: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Regression weights of the scaled features, by Adam on the mean log loss."""
+                     steps: int = 200, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Regression weights of the scaled features, by Adam on the mean log loss. The (text, feature)
+    pairs are gone through in blocks, to hold little beside them."""
+    blocks = [slice(i, i + PAIRS_AT_ONCE) for i in range(0, len(rows), PAIRS_AT_ONCE)]
     w = np.zeros(len(scale) + 1)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        wrong = sigmoid(w[-1] + np.bincount(rows, (w[:-1] * scale)[at], len(toxic))) - toxic
-        slope = np.append(np.bincount(at, wrong[rows], len(scale)) * scale, wrong.sum()) / len(toxic)
+        scaled, sums, slope = w[:-1] * scale, np.full(len(toxic), w[-1]), np.zeros_like(w)
+        for b in blocks:
+            sums += np.bincount(rows[b], scaled[at[b]], len(toxic))
+        wrong = sigmoid(sums) - toxic
+        for b in blocks:
+            slope[:-1] += np.bincount(at[b], wrong[rows[b]], len(scale))
+        slope[:-1] *= scale
+        slope[-1] = wrong.sum()
+        slope /= len(toxic)
         slope[:-1] += penalty * w[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         w -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -144,10 +155,12 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     n_bad, n_good = sizes.get(1, 0), sizes.get(0, 0)
     if not n_bad or not n_good:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 500.0 if n_bad else -500.0)
-    counted = (sample.mapInArrow(_words_by_class, "word string, bad bigint, good bigint")
-               .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
-    grams, ratio = select_grams(counted["word"].combine_chunks(), counted["bad"].to_numpy(),
-                                counted["good"].to_numpy(), n_bad, n_good)
+    words = (sample.mapInArrow(_words_by_class, "word string, bad bigint, good bigint")
+             .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    told = telling_grams(words, n_bad, n_good).toArrow()
+    grams, ratio = told["gram"].to_numpy().view(np.uint64), told["ratio"].to_numpy()
+    order = np.argsort(grams)
+    grams, ratio = grams[order], ratio[order]
     model = ToxicityModel(grams, ratio, 0.0)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +174,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 
     seen = sample.mapInArrow(found, "toxic int, at array<int>").toArrow()
     at = seen["at"].combine_chunks()
-    rows = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy(zero_copy_only=False))
+    rows = np.repeat(np.arange(len(at), dtype=np.int32), at.value_lengths().to_numpy(zero_copy_only=False))
     model.weights, model.intercept = logistic_weights(
         rows, at.flatten().to_numpy(), ratio, seen["toxic"].to_numpy())
     return model
