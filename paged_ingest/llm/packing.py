@@ -21,7 +21,7 @@ from paged_ingest.llm.common import read_table, release_memory, stored, text_sli
 
 CAPACITY = 2048
 END_ID = 0
-ROWS_PER_SALT = 250_000
+LEAST_SALTS, ROWS_PER_SALT = 64, 250_000
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -119,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
         plan_slots(histogram, capacity),
         "length bigint, _low bigint, _high bigint, _first bigint, _each bigint, _fill bigint")
     place = F.col("_rank") - F.col("_low")
-    salts = 1 + sum(histogram.values()) // ROWS_PER_SALT
+    salts = LEAST_SALTS + sum(histogram.values()) // ROWS_PER_SALT
     return (ranked(parts, salts).join(F.broadcast(slots), "length")
             .where(F.col("_rank").between(F.col("_low"), F.col("_high")))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
