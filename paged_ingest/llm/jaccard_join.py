@@ -22,7 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from paged_ingest.llm.bitmap import build_bitmap, test_bits
 from paged_ingest.llm.common import mix, read_table, release_memory, split_words, stored, text_slices, word_hashes
 from paged_ingest.llm.components import connected_components
 
@@ -34,6 +36,7 @@ RADIUS = 1 - PERCENT / 100 + 1e-9
 REGION_WEIGHT, DOCUMENT_WEIGHT = 600_000, 200
 MOST_PIVOTS = 32
 FEWEST_PARTS = 64
+ID_BITS = 27
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -111,38 +114,27 @@ def _marked(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(work, MARKED)
 
 
-def _named(sets: DataFrame, name: str, first: bool) -> DataFrame:
-    """A row per set and part, for the parts by either level; with ``first`` only for the first ones in hash order,
-    one more than can differ. They are dealt by part once, for counting and for joining."""
-    spare = (F.floor(F.col("n_shingles") * (100 - PERCENT) / PERCENT) + 1).cast("int")
-    sides = [sets.select(name, F.lit(upper).alias("side"), spare.alias("spare"), F.size(c).alias("all"), F.explode(
-        F.slice(F.array_sort(c), F.lit(1), spare) if first else F.col(c)).alias("part"))
-             for upper, c in ((False, "parts"), (True, "upper"))]
-    both = sides[0].union(sides[1])
-    return (both.select(name, "part") if first else both).repartition("part")
+def neighbourhoods(marked: DataFrame) -> DataFrame:
+    """``one`` (half of a set's mark) and ``region`` of every set that may have a partner; linked sets share their
+    region. Copies of a set count as one set.
 
-
-def maybe_partnered(marked: DataFrame) -> DataFrame:
-    """The sets (by ``one``, half of their mark) that name a part of another set: all others have no partner."""
-    named = _named(marked, "one", first=True)
-    shared = named.groupBy("part").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low < high")
-    return named.join(shared, "part").select("one").distinct()
-
-
-def neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``region`` of every set that may have a partner; linked sets share their region.
-    ``nodes``: ``node``, ``n_shingles``, ``parts`` and ``upper``."""
-    named = _named(nodes, "node", first=False)
-    shared = named.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    Every part is dealt once, with ``owed``: how many parts its set has beyond those it names, and by which level."""
+    spare = F.floor(F.col("n_shingles") * (100 - PERCENT) / PERCENT) + 1
+    sides = [marked.select("one", ((F.size(c) - spare) * 2 + upper).cast("int").alias("owed"), F.explode(c).alias("part"))
+             for upper, c in enumerate(("parts", "upper"))]
+    # Both uses below need the same columns and filters, so they read the same shuffle.
+    named = sides[0].union(sides[1]).where("owed is not null").repartition("part")
+    shared = (named.groupBy("part").agg(F.count("owed").alias("n"), F.min("one").alias("low"), F.max("one").alias("high"))
+              .where("low < high").select("part", "n"))
     # Parts that no other set has are the rarest: they come first, and need no joining.
-    ranked = (named.join(shared, "part").groupBy("node", "side", "spare", "all")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("list")))
-    left = F.col("spare") - (F.col("all") - F.size("list"))
+    ranked = (named.join(shared, "part").groupBy("one", "owed")
+              .agg(F.array_sort(F.collect_set(F.struct("n", "part"))).alias("list")))
+    left = (F.size("list") - F.floor(F.col("owed") / 2)).cast("int")
     chosen = stored(ranked.where(left > 0).select(
-        "node", F.explode(F.slice("list", F.lit(1), left)["part"]).alias("part")), "named_parts")
-    first = chosen.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("c")).where("b < c")
-    links = chosen.join(first, "part").select(F.col("node").alias("a"), "b")
-    return connected_components(links).select("node", F.col("component").alias("region"))
+        "one", F.explode(F.slice("list", F.lit(1), left)["part"]).alias("part")), "named_parts")
+    first = chosen.groupBy("part").agg(F.min("one").alias("b"), F.max("one").alias("c")).where("b < c")
+    links = chosen.join(first, "part").select(F.col("one").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("one"), F.col("component").alias("region"))
 
 
 class Region:
@@ -227,13 +219,18 @@ def _distances(members: pa.Table, pivots: pa.Table) -> pa.Table:
     return pa.table({k: pa.array(np.concatenate(v) if v else [], kinds[k]) for k, v in out.items()})
 
 
-WEIGHT = f"octet_length(shingles) / 8 + {DOCUMENT_WEIGHT}"
+def _weighed(members: DataFrame) -> DataFrame:
+    """Members (``region``, ``node``, ``n_shingles``) with their own ``load``, and the ``weight``, number of members
+    (``many``) and smallest node (``low``) of their region."""
+    members = members.withColumn("load", F.col("n_shingles") + DOCUMENT_WEIGHT)
+    return members.join(members.groupBy("region").agg(
+        F.sum("load").alias("weight"), F.count(F.lit(1)).alias("many"), F.min("node").alias("low")), "region")
 
 
 def _divide(large: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Divide regions over ``limit``: returns links to pivots, and the members of the new regions.
 
-    ``large``: ``region``, ``node``, ``shingles``, and the region's ``weight`` and number of members, ``many``.
+    ``large``: members as in :func:`join_regions`.
     """
     chunks = F.ceil(F.col("weight") / limit)
     spread = F.pmod(F.xxhash64("node"), F.lit(1_000_003))
@@ -261,8 +258,11 @@ def _divide(large: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     homes = away.groupBy("region", "node").agg(F.min("away").alias("home"))
     visits = (away.join(homes, ["region", "node"]).where(F.col("away") <= F.col("home") + 2 * RADIUS)
               .join(settled, ["region", "node"], "left_anti").select("region", "node", "pivot"))
-    return links, stored(large.select("region", "node", "shingles", "weight").join(visits, ["region", "node"]).select(
-        F.xxhash64("region", "pivot").alias("region"), "node", "shingles", F.col("weight").alias("before")), "regions")
+    visits = _weighed(stored(visits.select("region", "node", F.xxhash64("region", "pivot").alias("next")).join(
+        large.select("region", "node", "n_shingles", F.col("weight").alias("before")), ["region", "node"])
+        .select(F.col("region").alias("home"), F.col("next").alias("region"), "node", "n_shingles", "before"), "visits"))
+    return links, stored(visits.join(large.select(F.col("region").alias("home"), "node", "shingles"), ["home", "node"])
+                         .drop("home"), "regions")
 
 
 def _in_blocks(stuck: DataFrame, limit: int) -> DataFrame:
@@ -276,46 +276,62 @@ def _in_blocks(stuck: DataFrame, limit: int) -> DataFrame:
 
 def join_regions(members: DataFrame, limit: int = REGION_WEIGHT) -> DataFrame:
     """Links (a, b) whose components are those of all linked pairs within a region.
-    ``members``: ``region``, ``node`` and ``shingles``, the set's sorted hashes."""
+    ``members``: what :func:`_weighed` gives, ``shingles`` (the set's sorted hashes), and ``before``, the weight of
+    the region that theirs was divided from."""
     def join(rows: DataFrame, buckets: int) -> DataFrame:
         return (rows.select("region", "node", "shingles", F.pmod(F.xxhash64("region"), F.lit(buckets)).alias("bucket"))
                 .groupBy("bucket").applyInArrow(lambda t: _join_bucket(t), "a bigint, b bigint"))
 
-    found, members = [], members.withColumn("before", F.lit(None).cast("double"))
+    found = []
     while True:
-        sizes = stored(members.groupBy("region").agg(
-            F.sum(F.expr(WEIGHT)).alias("weight"), F.count(F.lit(1)).alias("many"), F.min("node").alias("low"),
-            F.max("before").alias("parent")), "region_sizes")
-        total = sizes.agg(F.sum(F.when(F.col("weight") <= limit, F.col("weight"))), F.max("weight")).first()
-        buckets = int((total[0] or 0) // limit) + 1
-        found.append(stored(join(members.join(sizes.where(F.col("weight") <= limit), "region"), buckets), "links"))
+        fits = F.col("weight") <= limit
+        total = members.agg(F.sum(F.when(fits, F.col("load"))), F.max("weight")).first()
+        found.append(stored(join(members.where(fits), int((total[0] or 0) // limit) + 1), "links"))
         if (total[1] or 0) <= limit:
             return reduce(DataFrame.union, found)
-        large = members.join(sizes.where(F.col("weight") > limit), "region")
-        stuck = F.coalesce(F.col("weight") > 0.7 * F.col("parent"), F.lit(False))
-        blocks = _in_blocks(large.where(stuck), limit)
-        held = sizes.where((F.col("weight") > limit) & stuck).agg(F.sum(F.pow(F.col("weight") / limit, F.lit(2)))).first()[0]
+        large = members.where(~fits)
+        stuck = F.coalesce(F.col("weight") > 0.7 * F.col("before"), F.lit(False))
+        # Every member is in as many pairs of blocks as its region has blocks.
+        held = large.where(stuck).agg(F.sum(F.col("load") * F.col("weight") / limit ** 2)).first()[0]
         if held:
-            found.append(stored(join(blocks, int(2 * held) + 1), "links"))
+            found.append(stored(join(_in_blocks(large.where(stuck), limit), int(2 * held) + 1), "links"))
         links, members = _divide(large.where(~stuck), limit)
         found.append(links)
 
 
-def _sets(docs: DataFrame, regions: DataFrame) -> DataFrame:
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the ``node``s of ``wanted`` and of few others, told by a bit for each hashed id, so that the
+    texts of sets without partners aren't shuffled."""
+    bits = docs.sparkSession.sparkContext.broadcast(build_bitmap(
+        wanted.select(F.pmod(F.xxhash64("node"), F.lit(1 << ID_BITS))), ID_BITS))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(test_bits(bits.value, batch["place"].to_numpy()))).select(["node", "text"])
+        release_memory()
+
+    node = F.col("doc_id").cast("bigint")
+    return docs.select(node.alias("node"), F.col("text").cast("string").alias("text"),
+                       F.pmod(F.xxhash64(node), F.lit(1 << ID_BITS)).alias("place")).mapInArrow(work, "node bigint, text string")
+
+
+def _sets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with the hashed sets of their texts, ``shingles``."""
+    columns = members.columns
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 sets, bounds = shingle_sets(texts)
                 data = sets.tobytes()
-                yield pa.RecordBatch.from_pydict({
-                    "region": batch["region"].slice(first, len(texts)), "node": batch["node"].slice(first, len(texts)),
+                kept = {c: batch[c].slice(first, len(texts)) for c in columns}
+                yield pa.RecordBatch.from_pydict(kept | {
                     "shingles": pa.array([data[8 * a:8 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
                                          pa.binary())})
         release_memory()
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string").alias("text"))
-    return texts.join(regions, "node").select("region", "node", "text").mapInArrow(
-        work, "region bigint, node bigint, shingles binary")
+    return _likely(docs, members).join(members, "node").select(*columns, "text").mapInArrow(
+        work, T.StructType([*members.schema.fields, T.StructField("shingles", T.BinaryType())]))
 
 
 def overlapping(docs: DataFrame, limit: int = REGION_WEIGHT) -> DataFrame:
@@ -328,12 +344,11 @@ def overlapping(docs: DataFrame, limit: int = REGION_WEIGHT) -> DataFrame:
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     marked = stored(_marked(docs), "marked_sets")
-    same = stored(marked.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("node")), "distinct_sets")
-    partnered = stored(maybe_partnered(marked), "maybe_partnered")
-    nodes = (marked.where("n_shingles > 0").join(partnered, "one").join(same, ["one", "two"]).where("doc_id = node")
-             .select("node", "n_shingles", "parts", "upper"))
-    regions = stored(neighbourhoods(nodes), "neighbourhoods")
-    links = join_regions(stored(_sets(docs, regions), "member_sets"), limit)
+    same = stored(marked.where("n_shingles > 0").groupBy("one", "two").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles")), "distinct_sets")
+    near = stored(same.join(neighbourhoods(marked), "one").select("region", "node", "n_shingles"), "neighbourhoods")
+    members = stored(_weighed(near).withColumn("before", F.lit(None).cast("bigint")), "regions")
+    links = join_regions(stored(_sets(docs, members), "member_sets"), limit)
     joined = connected_components(links)
     named = same.join(joined, "node", "left").select("one", "two", F.coalesce("component", "node").alias("component_id"))
     return marked.select("doc_id", "n_shingles", "one", "two").join(named, ["one", "two"], "left").select(

@@ -61,3 +61,10 @@ def test_components_equal_all_pairs(spark, want, limit):
 def test_empty_table(spark):
     prepare(spark)
     assert jaccard_join.overlapping(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_without_partners_are_left_out_before_the_shuffle(spark):
+    prepare(spark)
+    docs = spark.range(500).selectExpr("id AS doc_id", "'made-up text' AS text")
+    kept = {r["node"] for r in jaccard_join._likely(docs, spark.range(0, 500, 50).toDF("node")).collect()}
+    assert set(range(0, 500, 50)) <= kept and len(kept) < 50
