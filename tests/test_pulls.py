@@ -120,6 +120,23 @@ def test_jobs_land_under_their_names_with_learned_columns(spark):
     assert {r["req_limit"] for r in pages.collect()} == {2, 1}        # the stored page size, then the rest
 
 
+def test_equal_requests_are_sent_once_and_land_for_every_chunk(spark):
+    now = datetime(2024, 1, 1)
+    jobs = spark.createDataFrame([(j, "fake", None, [], fmt, "out", True, True, False, None, pages, now)
+                                  for j, fmt, pages in ((1, "csv", None), (2, "parquet", None), (3, "parquet", 1))], JOBS)
+    asked = [("part", "a"), ("adj", None)]
+    parts = spark.createDataFrame([(10, 1, 0, asked, now), (11, 1, 1, asked[::-1], now), (20, 2, 0, asked, now),
+                                   (21, 2, 1, [("part", "b")], now), (30, 3, 0, asked, now)], CHUNKS)
+    limits, root = spark.createDataFrame([("fake", 4, None, now)], LIMITS), scratch_path(spark, "jobs")
+    manifest = run_download_jobs(jobs, parts, limits, lambda i, p, job: str(i), root, SERVICE, {"total_rows": 6}, options=QUICK)
+    assert {(r["chunk_id"], r["status"], r["n_rows"]) for r in manifest.collect()} == {
+        (10, "written", 6), (11, "written", 6), (20, "written", 6), (21, "written", 6), (30, "written", 4)}
+    assert {r["chunk_id"] for r in spark.read.parquet(f"{root}/calls").collect()} == {10, 21, 30}
+    landed = [r for fmt in ("csv", "parquet") for r in spark.read.format(fmt).option("header", "true").load(f"{root}/{fmt}").collect()]
+    assert sorted((r["landed_chunk"], int(r["value"])) for r in landed) == [
+        (c, v) for c, n in ((10, 6), (11, 6), (20, 6), (21, 6), (30, 4)) for v in range(n)]
+
+
 def test_failed_chunks_of_strict_jobs_raise_after_the_manifest(spark):
     root, run = run_jobs(spark, strict=True, fail_params={"part": "b"})
     with pytest.raises(FailedChunks):
