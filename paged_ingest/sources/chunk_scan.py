@@ -53,6 +53,8 @@ CALL_FIELDS = [
     T.StructField("n_items", T.LongType()),
     T.StructField("error", T.StringType()),
 ]
+# Records are handed to Spark once there are this many, whichever chunks they are from.
+BATCH_ROWS = 4096
 # Parameters that steer paging rather than select data.
 PAGING_PARAMS = ("offset", "limit")
 
@@ -98,15 +100,15 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
         # there are never more lanes than calls a minute.
         n_lanes = min(n_lanes, base["quota"])
 
-    def empty():
-        return {n: [] for n in names}
+    no_row = (None,) * (len(names) - len(RECORD_FIELDS) - len(columns))
 
-    def batch(buf):
-        return pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
+    def batch(records):
+        out = pa.RecordBatch.from_pydict(dict(zip(names, zip(*records, strict=True), strict=True)), schema=arrow_schema)
+        records.clear()
+        return out
 
-    def add(buf, **values):
-        for n in names:
-            buf[n].append(values.get(n))
+    def record(**values):
+        return tuple(values.get(n) for n in names)
 
     k_lanes = max(1, lanes_per_chunk)
 
@@ -115,6 +117,7 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
         client = load_transport(transport, t_opts)
         share = max(1, base["quota"] // n_lanes) if base.get("quota") else None
         pacer = Pacer(share)
+        held = []
         for rb in batches:
             for chunk in rb.to_pylist():
                 index = chunk["chunk_index"]
@@ -124,29 +127,31 @@ def scan_chunks(chunks: DataFrame, data_schema: T.StructType, transport: str,
                 if k_lanes > 1:
                     opts.mode = "lanes"
                 pager = Pager(client, opts, lane=sub, lanes=k_lanes, pacer=pacer)
-                buf, n_rows, status, code, msg = empty(), 0, "ok", None, None
+                n_rows, status, code, msg = 0, "ok", None, None
                 try:
                     for page in pager.scan():
                         for i, row in enumerate(bind_rows(page, columns)):
-                            values = {c: read_cell(v, k, c) for c, v, k in zip(columns, row, readers)}
-                            add(buf, kind="row", chunk_index=index, pos=page.offset - opts.offset + i,
-                                **values)
+                            cells = [read_cell(v, k, c) for c, v, k in zip(columns, row, readers)]
+                            held.append(("row", index, page.offset - opts.offset + i, *cells, *no_row))
                             n_rows += 1
-                        if len(buf["kind"]) >= 4096:
-                            yield batch(buf)
-                            buf = empty()
+                        if len(held) >= BATCH_ROWS:
+                            yield batch(held)
                 except (ApiError, TransportError) as e:
                     if not tolerant:
                         raise
                     status, code, msg = "failed", getattr(e, "code", None), str(getattr(e, "msg", e))
                 for a in pager.log:
-                    add(buf, kind="call", chunk_index=index, lane=lane, request_no=a.request_no,
+                    held.append(record(
+                        kind="call", chunk_index=index, lane=lane, request_no=a.request_no,
                         attempt=a.attempt, req_offset=a.req_offset, req_limit=a.req_limit,
                         sent_at=a.sent_at, elapsed_ms=a.elapsed_ms, code=a.code, msg=a.msg,
-                        n_items=a.n_items, error=a.error)
-                add(buf, kind="chunk", chunk_index=index, status=status,
-                    n_rows=0 if status == "failed" else n_rows, code=code, msg=msg)
-                yield batch(buf)
+                        n_items=a.n_items, error=a.error))
+                held.append(record(kind="chunk", chunk_index=index, status=status,
+                                   n_rows=0 if status == "failed" else n_rows, code=code, msg=msg))
+                if len(held) >= BATCH_ROWS:
+                    yield batch(held)
+        if held:
+            yield batch(held)
 
     units = chunks.select(F.col("chunk_index").cast("bigint"), F.col("params"),
                           F.explode(F.sequence(F.lit(0), F.lit(k_lanes - 1))).alias("_sub_lane"))
